@@ -142,12 +142,18 @@ def bucket_points(on_time: DataFrame, spec: AlignSpec = AlignSpec()) -> DataFram
                          "storage_time", "props")
 
 
-def align_readings(readings: DataFrame, spec: AlignSpec = AlignSpec(), *, late_dropped: bool = False) -> DataFrame:
-    """Aligned points in long form: one row per key, bucket and property."""
+def aligned_points(readings: DataFrame, spec: AlignSpec = AlignSpec(), *, late_dropped: bool = False) -> DataFrame:
+    """Aligned points: one row per key and grid bucket, with the header columns,
+    ``storage_time``, ``is_filled`` and ``props`` (array of property values)."""
     on_time = readings if late_dropped else drop_late(readings, spec)
     buckets = bucket_points(on_time, spec)
-    filled = fill_gaps(buckets, list(spec.key_cols), "bucket", spec.D, end_ms=spec.end_bucket,
-                       max_fill=spec.max_fill, chunk_steps=spec.chunk_steps, partitioned=True)
+    return fill_gaps(buckets, list(spec.key_cols), "bucket", spec.D, end_ms=spec.end_bucket,
+                     max_fill=spec.max_fill, chunk_steps=spec.chunk_steps, partitioned=True)
+
+
+def align_readings(readings: DataFrame, spec: AlignSpec = AlignSpec(), *, late_dropped: bool = False) -> DataFrame:
+    """Aligned points in long form: one row per key, bucket and property."""
+    filled = aligned_points(readings, spec, late_dropped=late_dropped)
     out = filled.select(
         *spec.key_cols, F.col("bucket").alias("time_ms"), F.inline("props"),
         measurement_name(F.col("template_id")).alias("name"),
@@ -157,6 +163,18 @@ def align_readings(readings: DataFrame, spec: AlignSpec = AlignSpec(), *, late_d
     return out.select(*ALIGNED_COLUMNS)
 
 
+def point_field_structs(points: DataFrame) -> Column:
+    """Fields of an aligned point as ``array<struct<name, kind, l, d, b, s>>``:
+    its properties plus ``storage_time`` (kind long), the stamp replacing a
+    property of that name."""
+    return F.expr("""concat(
+        transform(filter(props, p -> p.prop_id <> 'storage_time'), p -> named_struct(
+            'name', p.prop_id, 'kind', p.value_kind, 'l', p.value_long, 'd', p.value_double,
+            'b', p.value_bool, 's', p.value_string)),
+        array(named_struct('name', 'storage_time', 'kind', 'long', 'l', storage_time,
+            'd', cast(null AS double), 'b', cast(null AS boolean), 's', cast(null AS string))))""")
+
+
 def bucket_rows(readings: DataFrame, spec: AlignSpec = AlignSpec()) -> DataFrame:
     """Merged non-empty buckets in long form, before any gap filling."""
     buckets = bucket_points(drop_late(readings, spec), spec)

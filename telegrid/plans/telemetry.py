@@ -256,3 +256,15 @@ def tenant_device_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_rate_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.ingest_rate_by_minute(decode_messages(audit.record_bytes(messages(spark, data_dir)), "n_bytes"))
+
+
+# Reference SQL (DuckDB, table ``telemetry_messages``) for the offset audits.
+DUPLICATE_DELIVERIES_SQL = """
+  SELECT "partition", "offset", count(*) AS copies FROM telemetry_messages
+  GROUP BY "partition", "offset" HAVING count(*) >= 2"""
+
+OFFSET_GAPS_SQL = """
+  SELECT "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+         count(DISTINCT "offset") AS n_offsets,
+         max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+  FROM telemetry_messages GROUP BY "partition" """
