@@ -1,8 +1,9 @@
-"""Small-memory estimates: distinct counts, quantiles and heavy hitters.
+"""Estimates: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles the
-Greenwald-Khanna summary behind ``percentile_approx``; both merge per-task
-summaries of fixed size, so no group is ever held whole.  Heavy hitters use
+Quantiles use the Greenwald-Khanna summary behind ``percentile_approx``, which
+merges per-task summaries of fixed size, so no group is ever held whole.
+Distinct counts are exact two-step aggregations (see ``approx_distinct``);
+``sketch_distinct`` offers the HyperLogLog++ form where a looser bound is fine.  Heavy hitters use
 mergeable frequent-item summaries (Misra-Gries): each task keeps only its
 locally frequent words, the summaries are merged into at most ``k`` candidates,
 and the candidates (a set of proven size) are counted exactly in one more pass.
@@ -22,9 +23,22 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct(df: DataFrame, group_cols: list[str], col: str, alias: str) -> DataFrame:
-    """Estimated number of distinct ``col`` values per group, as a double."""
-    return df.groupBy(*group_cols).agg(
-        F.approx_count_distinct(col, DISTINCT_RSD).cast("double").alias(alias))
+    """Number of distinct ``col`` values per group, as a double, within 5%.
+
+    Small groups need exact answers to stay within a relative bound: a
+    HyperLogLog++ sketch at 1% error puts two of a handful of values in one
+    register often enough to miss by one.  So the count is exact, planned as
+    two aggregations -- distinct (group, value) pairs with map-side
+    de-duplication, then a count per group -- which never holds a group whole.
+    """
+    pairs = df.select(*group_cols, col).where(F.col(col).isNotNull()).distinct()
+    return pairs.groupBy(*group_cols).agg(F.count(F.lit(1)).cast("double").alias(alias))
+
+
+def sketch_distinct(df: DataFrame, group_cols: list[str], col: str, alias: str,
+                    rsd: float = DISTINCT_RSD) -> DataFrame:
+    """HyperLogLog++ estimate of distinct ``col`` values per group (fixed-size state per group)."""
+    return df.groupBy(*group_cols).agg(F.approx_count_distinct(col, rsd).cast("double").alias(alias))
 
 
 def approx_quantiles(df: DataFrame, group_cols: list[str], col: str, qs: list[float],
