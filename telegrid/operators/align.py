@@ -108,15 +108,14 @@ def cut_after_first_late(decoded: DataFrame, spec: AlignSpec = AlignSpec()) -> D
          .otherwise(F.filter("samples", lambda s: s["pos"] < first_late)))
 
 
-def bucket_points(on_time: DataFrame, spec: AlignSpec = AlignSpec()) -> DataFrame:
-    """One row per key and non-empty bucket: header, ``storage_time`` and ``props``.
-
-    Two aggregations.  The first, per (key, bucket, property), keeps the last
-    value, the first header and the latest arrival -- fixed-size buffers with
-    map-side partial aggregation, so a hot device is reduced before the shuffle.
-    The second merges a bucket's properties; its input is already bounded by the
-    number of properties per bucket.  The result is hash partitioned by
-    (key, chunk) for the gap fill.
+def property_values(on_time: DataFrame, spec: AlignSpec = AlignSpec()) -> DataFrame:
+    """Per key, bucket and property: last value (``_last``), first header
+    (``_first``) and latest arrival (``_arrival``).
+
+    Fixed-size buffers with map-side partial aggregation, so a hot device is
+    reduced inside each task before the shuffle.  The result merges with
+    itself (max of ``_last``, min of ``_first``, max of ``_arrival``), which
+    the streaming aligner uses to carry open buckets across micro-batches.
     """
     keys = list(spec.key_cols)
     r = on_time.withColumn("bucket", bucket("time_ms", spec.D))
@@ -125,11 +124,23 @@ def bucket_points(on_time: DataFrame, spec: AlignSpec = AlignSpec()) -> DataFram
     ord_ = F.struct("arrival_ms", "partition", "offset", "pos")
     header = F.struct(ord_.alias("ord"), *HEADER_COLUMNS)
     value = F.struct(ord_.alias("ord"), *VALUE_COLUMNS)
-    per_prop = r.groupBy(*keys, "bucket", "prop_id").agg(
-        F.max(value).alias("_last"),
-        F.min(header).alias("_first"),
-        F.max("arrival_ms").alias("_arrival"),
-    )
+    return r.groupBy(*keys, "bucket", "prop_id").agg(
+        F.max(value).alias("_last"), F.min(header).alias("_first"), F.max("arrival_ms").alias("_arrival"))
+
+
+def merge_property_values(per_prop: DataFrame, spec: AlignSpec = AlignSpec()) -> DataFrame:
+    """Re-merge partial ``property_values`` rows of the same key, bucket and property."""
+    return per_prop.groupBy(*spec.key_cols, "bucket", "prop_id").agg(
+        F.max("_last").alias("_last"), F.min("_first").alias("_first"), F.max("_arrival").alias("_arrival"))
+
+
+def merge_buckets(per_prop: DataFrame, spec: AlignSpec = AlignSpec()) -> DataFrame:
+    """One row per key and non-empty bucket: header columns, ``storage_time``, ``props``.
+
+    Input bounded by the properties per bucket; output hash partitioned by
+    (key, chunk) for the gap fill.
+    """
+    keys = list(spec.key_cols)
     per_prop = add_chunk(per_prop, "bucket", spec.D, spec.chunk_steps).repartition(*keys, CHUNK_COL)
     prop_value = F.struct("prop_id", *[F.col(f"_last.{c}").alias(c) for c in VALUE_COLUMNS])
     merged = per_prop.groupBy(*keys, CHUNK_COL, "bucket").agg(
@@ -142,6 +153,11 @@ def bucket_points(on_time: DataFrame, spec: AlignSpec = AlignSpec()) -> DataFram
                          "storage_time", "props")
 
 
+def bucket_points(on_time: DataFrame, spec: AlignSpec = AlignSpec()) -> DataFrame:
+    """Merged non-empty buckets (see ``property_values`` and ``merge_buckets``)."""
+    return merge_buckets(property_values(on_time, spec), spec)
+
+
 def aligned_points(readings: DataFrame, spec: AlignSpec = AlignSpec(), *, late_dropped: bool = False) -> DataFrame:
     """Aligned points: one row per key and grid bucket, with the header columns,
     ``storage_time``, ``is_filled`` and ``props`` (array of property values)."""
