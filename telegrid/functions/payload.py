@@ -10,8 +10,11 @@ Three parses, all JVM side:
 1. the body wrapped in ``[...]`` as an array of a header struct whose members
    are all text -- exactly one element means exactly one JSON value, and the
    header keeps ``fields`` as compact JSON text;
-2. ``fields`` as ``map<string, variant>`` -- document order and repeated names
-   are kept, each sample is typed through ``schema_of_variant``;
+2. ``fields`` as ``map<string, struct<time: bigint, value: variant>>`` --
+   document order and repeated names are kept; a time that is missing, null,
+   quoted or fractional reads as null (the record is set aside), a sample that
+   is not an object fails the whole map (likewise); each value is typed
+   through ``schema_of_variant``;
 3. only for bodies holding an object or array value: ``fields`` as
    ``map<string, struct<value: string>>`` to get that value's compact text with
    its member order intact (a variant sorts object members).
@@ -25,7 +28,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 QUARANTINE_REASONS = ["null_key", "null_body", "bad_json", "no_fields", "bad_sample"]
 
 HEADER_ARRAY_SCHEMA = "array<struct<id:string,gateway:string,equipment:string,fields:string>>"
-SAMPLES_SCHEMA = "map<string,variant>"
+SAMPLES_SCHEMA = "map<string,struct<time:bigint,value:variant>>"
 VALUE_TEXT_SCHEMA = "map<string,struct<value:string>>"
 
 # Variant type names (as schema_of_variant prints them) per value kind.
@@ -63,20 +66,22 @@ def decoded_struct_sql(body_col: str = "body_text", key_col: str = "key_text") -
     typed = """transform(map_entries(raw), (e, i) -> named_struct(
         'pos', i,
         'prop_id', e.key,
-        'tt', schema_of_variant(variant_get(e.value, '$.time')),
-        'time_ms', try_variant_get(e.value, '$.time', 'bigint'),
-        'v', variant_get(e.value, '$.value'),
-        'vt', schema_of_variant(variant_get(e.value, '$.value'))))"""
+        'time_ms', e.value.time,
+        'v', e.value.value,
+        'vt', schema_of_variant(e.value.value)))"""
     reason = f"""CASE WHEN {key_col} IS NULL THEN 'null_key'
         WHEN {body_col} IS NULL THEN 'null_body'
         WHEN h IS NULL THEN 'bad_json'
         WHEN NOT coalesce(startswith(h.fields, '{{'), false) THEN 'no_fields'
-        WHEN raw IS NULL OR exists(typed, x -> coalesce(x.tt, '') <> 'BIGINT') THEN 'bad_sample' END"""
+        WHEN raw IS NULL OR exists(typed, x -> x.time_ms IS NULL) THEN 'bad_sample' END"""
     json_text = (f"CASE WHEN reason IS NULL AND exists(typed, x -> x.vt LIKE 'OBJECT%' OR x.vt LIKE 'ARRAY%') "
                  f"THEN transform(map_values(from_json(h.fields, '{VALUE_TEXT_SCHEMA}')), s -> s.value) END")
     kind = _KIND_SQL.replace("vt", "x.vt")
+    # Only bodies that repeat a property name pay for removing the earlier entries.
+    kept = ("CASE WHEN size(array_distinct(transform(typed, x -> x.prop_id))) = size(typed) THEN typed "
+            "ELSE filter(typed, x -> NOT exists(typed, y -> y.prop_id = x.prop_id AND y.pos > x.pos)) END")
     samples = f"""CASE WHEN reason IS NULL THEN transform(
-        filter(typed, x -> NOT exists(typed, y -> y.prop_id = x.prop_id AND y.pos > x.pos)),
+        {kept},
         x -> named_struct(
           'pos', x.pos,
           'prop_id', x.prop_id,

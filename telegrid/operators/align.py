@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ..functions.grid import bucket, parse_cycle
 from ..functions.keys import measurement_name
 from ..schemas import ALIGNED_COLUMNS, VALUE_COLUMNS
+from ..session import materialize
 from .fill import CHUNK_COL, add_chunk, fill_gaps
 
 
@@ -162,7 +163,8 @@ def aligned_points(readings: DataFrame, spec: AlignSpec = AlignSpec(), *, late_d
     """Aligned points: one row per key and grid bucket, with the header columns,
     ``storage_time``, ``is_filled`` and ``props`` (array of property values)."""
     on_time = readings if late_dropped else drop_late(readings, spec)
-    buckets = bucket_points(on_time, spec)
+    # Written once: the gap fill reads the bucket rows twice (rows and per-chunk summary).
+    buckets = materialize(bucket_points(on_time, spec))
     return fill_gaps(buckets, list(spec.key_cols), "bucket", spec.D, end_ms=spec.end_bucket,
                      max_fill=spec.max_fill, chunk_steps=spec.chunk_steps, partitioned=True)
 

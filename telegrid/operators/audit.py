@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from .decode import distinct_records, read_records, with_key_parts
+from .decode import distinct_records, read_records, rows_where, with_key_parts
 
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
@@ -82,8 +82,8 @@ def message_id_repeats(decoded: DataFrame) -> DataFrame:
 
     Input: decoded records carrying the raw ``value`` bytes.
     """
-    d = distinct_records(decoded.where(F.col("reason").isNull() & F.col("msg_id").isNotNull())
-                         .select("partition", "offset", "msg_id", "device_id", "value"))
+    d = distinct_records(rows_where(decoded, "reason IS NULL AND msg_id IS NOT NULL",
+                                    ["partition", "offset", "msg_id", "device_id", "value"]))
     return (d.groupBy("msg_id").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_distinct("device_id").alias("n_devices"),

@@ -44,10 +44,21 @@ def decode_messages(messages: DataFrame, *extra: str) -> DataFrame:
     return decode_bodies(with_key_parts(read_records(messages, *extra)))
 
 
+def rows_where(decoded: DataFrame, cond: str, cols: list[str]) -> DataFrame:
+    """``cols`` of the decoded rows where ``cond`` holds.
+
+    Written as a generator over a one-element array instead of a filter: a
+    filter would be pushed below the decode and parse every body twice, while
+    a filter on a generator's output stays above it.
+    """
+    picked = F.expr(f"CASE WHEN {cond} THEN array(named_struct("
+                    + ", ".join(f"'{c}', `{c}`" for c in cols) + ")) END")
+    return decoded.select(F.inline_outer(picked)).where(F.col(cols[0]).isNotNull())
+
+
 def quarantine(decoded: DataFrame) -> DataFrame:
     """Records set aside with the first reason that applies."""
-    return (decoded.where(F.col("reason").isNotNull())
-            .select("partition", "offset", "arrival_ms", "key_text", "reason"))
+    return rows_where(decoded, "reason IS NOT NULL", ["partition", "offset", "arrival_ms", "key_text", "reason"])
 
 
 def explode_readings(decoded: DataFrame) -> DataFrame:
@@ -75,7 +86,8 @@ def message_quarantine(messages: DataFrame) -> DataFrame:
 
 def payload_summary(decoded: DataFrame) -> DataFrame:
     """Header ids and a summary of the samples of each decodable record."""
-    return (decoded.where(F.col("reason").isNull())
+    return (rows_where(decoded, "reason IS NULL", ["partition", "offset", "msg_id", "gateway_id",
+                                                    "equipment_id", "samples"])
             .select("partition", "offset", "msg_id", "gateway_id", "equipment_id",
                     F.size("samples").alias("n_fields"),
                     F.expr("array_min(transform(samples, s -> s.time_ms))").alias("min_time_ms"),
@@ -85,5 +97,5 @@ def payload_summary(decoded: DataFrame) -> DataFrame:
 
 def empty_messages(decoded: DataFrame) -> DataFrame:
     """Decodable records whose fields object has no entries."""
-    return (decoded.where(F.col("reason").isNull() & (F.size("samples") == 0))
-            .select("partition", "offset", "arrival_ms", "tenant_id", "template_id", "device_id"))
+    return rows_where(decoded, "reason IS NULL AND size(samples) = 0",
+                      ["partition", "offset", "arrival_ms", "tenant_id", "template_id", "device_id"])

@@ -66,9 +66,10 @@ def telemetry_points_export(spark: SparkSession, data_dir: str, out_dir: str | N
              .withColumn("_f", point_field_structs(pts))
              .select("name", "device_id", F.col("bucket").alias("time_ms"),
                      encode_line("name", TAG_COLUMNS, "_f", "bucket").alias("line")))
-    write_text_lines(lines.select("line", "name"), f"{out}/lines", "line", "name")
     write_partitioned(lines, f"{out}/points", "name")
-    return spark.read.parquet(f"{out}/points").select("name", "device_id", "time_ms", "line")
+    written = spark.read.parquet(f"{out}/points")
+    write_text_lines(written, f"{out}/lines", "line", "name")
+    return written.select("name", "device_id", "time_ms", "line")
 
 
 def points_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,15 +12,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import audit, reading_stats
-from ..operators.align import (AlignSpec, align_readings, bucket_first_tags as _bucket_first_tags,
+from ..operators.align import (AlignSpec, align_readings, aligned_points, bucket_first_tags as _bucket_first_tags,
                                bucket_points, bucket_rows as _bucket_rows, cut_after_first_late,
                                drop_late, late_readings as _late_readings)
 from ..operators.decode import (decode_messages, distinct_records, empty_messages as _empty_messages,
                                 explode_readings, payload_summary,
                                 quarantine, read_records)
+from ..functions.keys import measurement_name
 from ..operators.fill import with_next
 from ..schemas import ALIGNED_COLUMNS, READING_COLUMNS
-from ..session import new_work_dir
+from ..session import materialize, new_work_dir
 from ..sinks import write_partitioned, write_table
 from ..sources import read_messages
 
@@ -77,7 +78,7 @@ def message_landing(spark: SparkSession, data_dir: str, out_dir: str | None = No
     readings are returned as read back.  Writing again replaces both tables.
     """
     out = out_dir or new_work_dir(spark, "landing")
-    decoded = distinct_records(decode_messages(messages(spark, data_dir))).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = distinct_records(decode_messages(messages(spark, data_dir))).persist(StorageLevel.DISK_ONLY)
     try:
         write_table(explode_readings(decoded), f"{out}/readings")
         write_table(quarantine(decoded), f"{out}/quarantine")
@@ -126,15 +127,28 @@ def _aligned(spark: SparkSession, data_dir: str, spec: AlignSpec) -> DataFrame:
 
 def run_alignment(spark: SparkSession, messages_df: DataFrame, out_dir: str, spec: AlignSpec = FIVE_SECONDS) -> DataFrame:
     """The telemetry job: decode, set aside bad records, drop late readings, align,
-    write points partitioned by measurement.  Returns the written points."""
-    decoded = decode_messages(messages_df).persist(StorageLevel.MEMORY_AND_DISK)
+    write points partitioned by measurement.  Returns the written points in long form.
+
+    Points are written one row per device and bucket (properties as a list),
+    a fifth of the rows of the long form, and expanded when read.
+    """
+    decoded = decode_messages(messages_df).persist(StorageLevel.DISK_ONLY)
     try:
         write_table(distinct_records(quarantine(decoded)), f"{out_dir}/quarantine")
         write_table(_late_readings(distinct_records(explode_readings(decoded)), spec), f"{out_dir}/late_readings")
-        write_partitioned(align_readings(explode_readings(decoded), spec), f"{out_dir}/points", "name")
+        pts = aligned_points(explode_readings(decoded), spec)
+        write_partitioned(pts.withColumn("name", measurement_name("template_id")), f"{out_dir}/points", "name")
     finally:
         decoded.unpersist()
-    return spark.read.parquet(f"{out_dir}/points").select(*ALIGNED_COLUMNS)
+    return read_aligned_points(spark, f"{out_dir}/points")
+
+
+def read_aligned_points(spark: SparkSession, path: str) -> DataFrame:
+    """Written aligned points in long form (one row per device, bucket and property)."""
+    return (spark.read.parquet(path)
+            .select("device_id", F.col("bucket").alias("time_ms"), F.inline("props"), "name", "tenant_id",
+                    "gateway_id", "equipment_id", "direction", "storage_time", "is_filled")
+            .select(*ALIGNED_COLUMNS))
 
 
 def telemetry_align_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -198,7 +212,7 @@ def device_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     same figures the filled output gives, without expanding it.
     """
     spec = FIVE_SECONDS
-    b = bucket_points(drop_late(explode_readings(decode_messages(messages(spark, data_dir))), spec), spec)
+    b = materialize(bucket_points(drop_late(explode_readings(decode_messages(messages(spark, data_dir))), spec), spec))
     b = with_next(b.select("device_id", "_chunk", "bucket"), ["device_id"], "bucket", spec.D,
                   chunk_steps=spec.chunk_steps, partitioned=True)
     run = F.coalesce(F.col("_next") - F.col("bucket") - F.lit(spec.D), F.lit(0))

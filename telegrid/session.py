@@ -57,3 +57,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from there.
+
+    Cuts the lineage (a lost executor re-reads the checkpoint instead of
+    recomputing the upstream shuffles) and lets several branches of a plan
+    share one computation.  The partitioning of ``df`` is kept.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import MESSAGE_SCHEMA
+from .spread import spread
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Message records stored as Parquet (a replay of the log)."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Message records stored as Parquet (a replay of the log), spread over at
+    least ``min_partitions`` tasks (default: twice the cores) for decoding."""
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path), min_partitions)
 
 
 def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..schemas import TEXT_LINE_SCHEMA
+from .spread import spread
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Received lines stored as Parquet (``value``, ``timestamp``)."""
-    return spark.read.schema(TEXT_LINE_SCHEMA).parquet(path)
+def read_text_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Received lines stored as Parquet (``value``, ``timestamp``), spread over
+    at least ``min_partitions`` tasks (default: twice the cores) for tokenizing."""
+    return spread(spark.read.schema(TEXT_LINE_SCHEMA).parquet(path), min_partitions)
 
 
 def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

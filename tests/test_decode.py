@@ -71,6 +71,8 @@ def test_repeated_property_keeps_last(spark):
     ("t/m/d", '{"fields":{"a":{"value":1}}}', "bad_sample"),
     ("t/m/d", '{"fields":{"a":{"time":"12","value":1}}}', "bad_sample"),
     ("t/m/d", '{"fields":{"a":{"time":12.5,"value":1}}}', "bad_sample"),
+    ("t/m/d", '{"fields":{"a":5}}', "bad_sample"),
+    ("t/m/d", '{"fields":{"a":{"time":null,"value":1}}}', "bad_sample"),
     ("t/m/d", '{"fields":{}}', None),
     ("t/m/d", '{\n  "fields": {"a": {"value": 2, "time": -5}}\n}', None),
 ])
