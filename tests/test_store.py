@@ -111,3 +111,13 @@ def test_telemetry_export_lines(spark, sf_small, tmp_path):
     assert text.count() == len(rows)
     assert text.select("name").distinct().count() == lines.select("name").distinct().count()
     assert lines.select(F.col("device_id"), "time_ms").distinct().count() == len(rows)
+
+
+def test_lines_sent_from_executors(spark, sf_small, tmp_path):
+    from telegrid.sinks.timeseries import FileLineTransport, HttpLineTransport, send_lines
+    lines = plans.point_line_protocol(spark, sf_small)
+    send_lines(lines, FileLineTransport(str(tmp_path / "lp")), batch_size=100)
+    sent = [ln for f in (tmp_path / "lp").iterdir() for ln in f.read_text().splitlines()]
+    assert sorted(sent) == sorted(r.line for r in lines.collect())
+    # made-up credentials, only to check they stay out of the printed form
+    assert "secret" not in repr(HttpLineTransport("http://store:8086", "db", "u", "secret"))
