@@ -31,16 +31,27 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         .withColumn("missing", F.col("max_offset") - F.col("min_offset") + 1 - F.col("n_offsets")))
 
 
+def byte_digest(col: str) -> "F.Column":
+    """SHA-256 of a byte column plus its length: a 40-byte stand-in for the bytes
+    when grouping, so a shuffle moves digests instead of whole bodies."""
+    return F.struct(F.sha2(F.col(col), 256).alias("sha256"), F.length(col).alias("n"))
+
+
 def producer_retries(messages: DataFrame) -> DataFrame:
-    """Groups of records whose key and value bytes are equal, stored at several offsets."""
+    """Groups of records whose key and value bytes are equal, stored at several offsets.
+
+    Records are grouped on digests of key and value (SHA-256 and length), so
+    only fixed-size digests are shuffled, whatever the body size.
+    """
     recs = distinct_records(messages.select(
         "partition", "offset", "key", "value", F.unix_millis("timestamp").alias("arrival_ms")))
     recs = recs.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    g = recs.groupBy("key", "value").agg(
+    g = recs.groupBy(byte_digest("key").alias("_k"), byte_digest("value").alias("_v")).agg(
         F.min(F.struct("partition", "offset")).alias("first"),
         F.count(F.lit(1)).alias("n_records"),
         F.min("arrival_ms").alias("first_arrival_ms"),
-        F.max("arrival_ms").alias("last_arrival_ms"))
+        F.max("arrival_ms").alias("last_arrival_ms"),
+        F.first("key").alias("key"))
     return (g.where(F.col("n_records") >= 2)
             .select(F.col("first.partition").alias("first_partition"),
                     F.col("first.offset").alias("first_offset"),
@@ -80,10 +91,12 @@ def tenant_device_collisions(messages: DataFrame) -> DataFrame:
 def message_id_repeats(decoded: DataFrame) -> DataFrame:
     """Body ids held by two or more decodable records.
 
-    Input: decoded records carrying the raw ``value`` bytes.
+    Input: decoded records carrying the raw ``value`` bytes; distinct bodies
+    are counted on their digests (see ``byte_digest``).
     """
     d = distinct_records(rows_where(decoded, "reason IS NULL AND msg_id IS NOT NULL",
                                     ["partition", "offset", "msg_id", "device_id", "value"]))
+    d = d.withColumn("value", byte_digest("value"))
     return (d.groupBy("msg_id").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_distinct("device_id").alias("n_devices"),

@@ -131,3 +131,34 @@ def test_distinct_estimates(spark, sf_mid):
     est = {x.window_start_ms: x.est_words for x in approx.approx_distinct_words_per_window(spark, sf_mid).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[w] - exact[w]) <= 0.05 * exact[w] for w in exact)
+
+
+def test_retries_and_id_repeats(spark, sf_mid, naive):
+    import collections
+    import datetime
+    import json
+
+    import pyarrow.parquet as pq
+    rows = pq.read_table(f"{sf_mid}/telemetry_messages.parquet").to_pylist()
+    recs = {(r["partition"], r["offset"]): r for r in rows}
+    epoch = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+    groups = collections.defaultdict(list)
+    for (p, o), r in recs.items():
+        if r["key"] is not None and r["value"] is not None:
+            groups[(r["key"], r["value"])].append((p, o, (r["timestamp"] - epoch) // datetime.timedelta(milliseconds=1)))
+    exp = sorted((min(v)[0], min(v)[1], k[0].decode("utf-8", "replace"), len(v), min(x[2] for x in v),
+                  max(x[2] for x in v)) for k, v in groups.items() if len(v) >= 2)
+    assert sorted(tuple(r) for r in telemetry.producer_retries(spark, sf_mid).collect()) == exp
+
+    bad = {(q[0], q[1]) for q in naive[1]}
+    ids = collections.defaultdict(list)
+    for (p, o), r in recs.items():
+        if (p, o) in bad:
+            continue
+        mid = json.loads(r["value"].decode("utf-8", "replace")).get("id")
+        if mid is None:
+            continue
+        mid = mid if isinstance(mid, str) else json.dumps(mid, separators=(",", ":"))
+        ids[mid].append((naive_decode.key_parts(r["key"].decode("utf-8", "replace"))[2], r["value"]))
+    exp = sorted((m, len(v), len({x[0] for x in v}), len({x[1] for x in v})) for m, v in ids.items() if len(v) >= 2)
+    assert sorted(tuple(r) for r in telemetry.message_id_repeats(spark, sf_mid).collect()) == exp
