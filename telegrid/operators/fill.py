@@ -51,20 +51,26 @@ def with_next(rows: DataFrame, keys: list[str], time_col: str, cycle_ms: int, *,
 
 def fill_gaps(rows: DataFrame, keys: list[str], time_col: str, cycle_ms: int, *,
               end_ms: int | None = None, max_fill: int | None = None,
-              chunk_steps: int = 720, partitioned: bool = False) -> DataFrame:
+              chunk_steps: int = 720, partitioned: bool = False, end_col: str | None = None) -> DataFrame:
     """Repeat each row across the empty grid steps that follow it.
 
     ``end_ms``: last grid time to produce; rows after it are removed and the
     last row of a key is repeated up to it.  Without it a key ends at its last
     row.  ``max_fill``: at most this many repeated steps after a row.
-    ``partitioned``: as for ``with_next``.
+    ``partitioned``: as for ``with_next``.  ``end_col``: a per-row last grid
+    time instead of ``end_ms`` (constant per key).
     """
     D = int(cycle_ms)
     t = F.col(time_col)
     if end_ms is not None:
         rows = rows.where(t <= F.lit(end_ms))
+    if end_col is not None:
+        rows = rows.where(t <= F.col(end_col))
     rows = with_next(rows, keys, time_col, D, chunk_steps=chunk_steps, partitioned=partitioned)
-    default_stop = t + F.lit(D) if end_ms is None else F.lit(end_ms + D)
+    if end_col is not None:
+        default_stop = F.col(end_col) + F.lit(D)
+    else:
+        default_stop = t + F.lit(D) if end_ms is None else F.lit(end_ms + D)
     stop = F.coalesce(F.col("_next"), default_stop)
     if max_fill is not None:
         stop = F.least(stop, t + F.lit((int(max_fill) + 1) * D))
