@@ -6,7 +6,7 @@ deliveries of a (partition, offset) where counts would otherwise double.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from .decode import distinct_records, read_records, rows_where, with_key_parts
 
@@ -124,3 +124,27 @@ def record_bytes(messages: DataFrame) -> DataFrame:
     """Messages with ``n_bytes``: key plus value byte length, null counting 0."""
     return messages.withColumn(
         "n_bytes", (F.coalesce(F.length("key"), F.lit(0)) + F.coalesce(F.length("value"), F.lit(0))).cast("bigint"))
+
+
+def gateway_outages(decoded: DataFrame, min_gap_ms: int = 300000) -> DataFrame:
+    """Silent stretches of each gateway longer than ``min_gap_ms``, and the burst after.
+
+    Input: decoded records.  Arrivals are first reduced per (gateway, minute) --
+    earliest, latest and count -- so a gateway carrying a large share of all
+    records is pre-aggregated in every task; the ordering window then runs
+    over one row per active minute of a gateway, bounded by the time span.
+    A gap is measured between real arrivals: the last one before the silence
+    and the first one after it.
+    """
+    recs = distinct_records(rows_where(decoded, "reason IS NULL", ["partition", "offset", "arrival_ms", "gateway_id"]))
+    minute = (F.col("arrival_ms") - F.pmod("arrival_ms", F.lit(60000))).alias("minute_ms")
+    per_minute = recs.groupBy("gateway_id", minute).agg(
+        F.min("arrival_ms").alias("first_ms"), F.max("arrival_ms").alias("last_ms"),
+        F.count(F.lit(1)).alias("n_records"))
+    w = Window.partitionBy("gateway_id").orderBy("minute_ms")
+    seq = per_minute.withColumn("prev_last_ms", F.lag("last_ms").over(w))
+    gaps = seq.where(F.col("first_ms") - F.col("prev_last_ms") > F.lit(min_gap_ms))
+    return gaps.select("gateway_id", F.col("prev_last_ms").alias("last_seen_ms"),
+                       F.col("first_ms").alias("resumed_ms"),
+                       (F.col("first_ms") - F.col("prev_last_ms")).alias("gap_ms"),
+                       F.col("n_records").alias("n_records_first_minute"))

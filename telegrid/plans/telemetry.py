@@ -173,8 +173,9 @@ def aligned_as_of(spark: SparkSession, data_dir: str, clock_ms: int = AS_OF_MS)
     """The aligned output as it stood at ``clock_ms``: records that arrived by then,
     buckets due by then, silent devices filled up to the last due bucket."""
     spec = AlignSpec(cycle=5000, lateness_ms=30000, until_ms=clock_ms)
-    r = explode_readings(decode_messages(messages(spark, data_dir).where(
-        F.unix_millis("timestamp") <= F.lit(clock_ms))))
+    # arrival_ms <= clock, written on the raw timestamp so the scan can skip row groups
+    arrived = messages(spark, data_dir).where(F.col("timestamp") < F.timestamp_millis(F.lit(clock_ms + 1)))
+    r = explode_readings(decode_messages(arrived))
     return align_readings(r, spec)
 
 
@@ -282,3 +283,8 @@ OFFSET_GAPS_SQL = """
          count(DISTINCT "offset") AS n_offsets,
          max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
   FROM telemetry_messages GROUP BY "partition" """
+
+
+def gateway_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gateways silent for more than five minutes, with the records of the first minute back."""
+    return audit.gateway_outages(decode_messages(messages(spark, data_dir)))

@@ -162,3 +162,27 @@ def test_retries_and_id_repeats(spark, sf_mid, naive):
         ids[mid].append((naive_decode.key_parts(r["key"].decode("utf-8", "replace"))[2], r["value"]))
     exp = sorted((m, len(v), len({x[0] for x in v}), len({x[1] for x in v})) for m, v in ids.items() if len(v) >= 2)
     assert sorted(tuple(r) for r in telemetry.message_id_repeats(spark, sf_mid).collect()) == exp
+
+
+def test_gateway_outages(spark, sf_mid, naive):
+    import pyarrow.parquet as pq
+    import json
+    import datetime
+    bad = {(q[0], q[1]) for q in naive[1]}
+    epoch = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+    recs = {(r["partition"], r["offset"]): r for r in pq.read_table(f"{sf_mid}/telemetry_messages.parquet").to_pylist()}
+    arrivals = {}
+    for (p, o), r in recs.items():
+        if (p, o) in bad:
+            continue
+        gw = json.loads(r["value"].decode("utf-8", "replace")).get("gateway")
+        arrivals.setdefault(gw, []).append((r["timestamp"] - epoch) // datetime.timedelta(milliseconds=1))
+    exp = []
+    for gw, ts in arrivals.items():
+        ts.sort()
+        for a, b in zip(ts, ts[1:]):
+            if b - a > 300000:
+                first_minute = b - b % 60000
+                exp.append((gw, a, b, b - a, sum(1 for t in ts if first_minute <= t < first_minute + 60000)))
+    got = [tuple(r) for r in telemetry.gateway_outages(spark, sf_mid).collect()]
+    assert sorted(got, key=repr) == sorted(exp, key=repr)
