@@ -89,10 +89,19 @@ def message_landing(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 # ---------------------------------------------------------------- lateness and buckets
 
+def late_side_output(readings_df: DataFrame, spec: AlignSpec = FIVE_SECONDS) -> DataFrame:
+    """Late readings, each (partition, offset, pos) once.
+
+    Filtered before de-duplicating, so only the late rows are shuffled.
+    """
+    return _late_readings(readings_df, spec).dropDuplicates(["partition", "offset", "pos"])
+
+
 def late_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Readings dropped as too late, written as a side output and read back."""
     out = out_dir or new_work_dir(spark, "late")
-    write_table(_late_readings(readings(spark, data_dir), FIVE_SECONDS), f"{out}/late_readings")
+    readings_all = explode_readings(decode_messages(messages(spark, data_dir)))
+    write_table(late_side_output(readings_all, FIVE_SECONDS), f"{out}/late_readings")
     return spark.read.parquet(f"{out}/late_readings")
 
 
@@ -135,7 +144,7 @@ def run_alignment(spark: SparkSession, messages_df: DataFrame, out_dir: str, spe
     decoded = decode_messages(messages_df).persist(StorageLevel.DISK_ONLY)
     try:
         write_table(distinct_records(quarantine(decoded)), f"{out_dir}/quarantine")
-        write_table(_late_readings(distinct_records(explode_readings(decoded)), spec), f"{out_dir}/late_readings")
+        write_table(late_side_output(explode_readings(decoded), spec), f"{out_dir}/late_readings")
         pts = aligned_points(explode_readings(decoded), spec)
         write_partitioned(pts.withColumn("name", measurement_name("template_id")), f"{out_dir}/points", "name")
     finally:

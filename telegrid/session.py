@@ -64,7 +64,15 @@ def materialize(df):
 
     Cuts the lineage (a lost executor re-reads the checkpoint instead of
     recomputing the upstream shuffles) and lets several branches of a plan
-    share one computation.  The partitioning of ``df`` is kept.
+    share one computation.  The partitioning of ``df`` is kept.  The rows are
+    persisted on disk while the checkpoint is written, so the plan runs once
+    (an eager checkpoint alone computes it twice: once to count, once to write).
     """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    staged = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        return staged.checkpoint(eager=True)
+    finally:
+        staged.unpersist()
