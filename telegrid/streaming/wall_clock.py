@@ -24,7 +24,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.grid import bucket
 from ..functions.keys import measurement_name
 from ..operators.align import (HEADER_COLUMNS, AlignSpec, merge_buckets, merge_property_values,
                                property_values)
