@@ -134,16 +134,27 @@ def _aligned(spark: SparkSession, data_dir: str, spec: AlignSpec) -> DataFrame:
     return align_readings(explode_readings(decode_messages(messages(spark, data_dir))), spec)
 
 
-def run_alignment(spark: SparkSession, messages_df: DataFrame, out_dir: str, spec: AlignSpec = FIVE_SECONDS) -> DataFrame:
+class UndecodableRecords(ValueError):
+    """Raised by a strict job when records cannot be decoded."""
+
+
+def run_alignment(spark: SparkSession, messages_df: DataFrame, out_dir: str, spec: AlignSpec = FIVE_SECONDS,
+                  strict: bool = False) -> DataFrame:
     """The telemetry job: decode, set aside bad records, drop late readings, align,
     write points partitioned by measurement.  Returns the written points in long form.
 
     Points are written one row per device and bucket (properties as a list),
-    a fifth of the rows of the long form, and expanded when read.
+    a fifth of the rows of the long form, and expanded when read.  With
+    ``strict`` the job stops with ``UndecodableRecords`` (counts per reason)
+    after writing the quarantine table, instead of aligning without them.
     """
     decoded = decode_messages(messages_df).persist(StorageLevel.DISK_ONLY)
     try:
         write_table(distinct_records(quarantine(decoded)), f"{out_dir}/quarantine")
+        if strict:
+            reasons = spark.read.parquet(f"{out_dir}/quarantine").groupBy("reason").count().collect()
+            if reasons:
+                raise UndecodableRecords(", ".join(f"{r.reason}: {r['count']}" for r in reasons))
         write_table(late_side_output(explode_readings(decoded), spec), f"{out_dir}/late_readings")
         pts = aligned_points(explode_readings(decoded), spec)
         write_partitioned(pts.withColumn("name", measurement_name("template_id")), f"{out_dir}/points", "name")

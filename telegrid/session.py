@@ -37,8 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage; it is read from the session
-    and never replaced.  Only when it is unset (a local run or a test) a private
-    folder is created and registered as the checkpoint folder.
+    and never replaced, and a cluster session without it is an error.  Only a
+    local session (a test or a laptop run) without it gets a private folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage (HDFS, object store)")
     local = tempfile.mkdtemp(prefix="telegrid-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

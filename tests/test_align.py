@@ -156,3 +156,12 @@ def test_repeated_records_change_nothing(spark, sf_small):
     once = align_readings(message_readings(m), SPEC)
     twice = align_readings(explode_readings(decode_messages(m.unionByName(m))), SPEC)
     assert _norm(once.collect()) == _norm(twice.collect())
+
+
+def test_strict_job_stops_on_bad_records(spark, tmp_path):
+    from telegrid.plans.telemetry import UndecodableRecords, run_alignment
+    m = messages(spark, [("t/m/d", body({"a": {"time": T0, "value": 1}}), 0, 1, T0), ("t/m/d", "{bad", 0, 2, T0)])
+    with pytest.raises(UndecodableRecords, match="bad_json: 1"):
+        run_alignment(spark, m, str(tmp_path / "strict"), SPEC, strict=True)
+    points = run_alignment(spark, m, str(tmp_path / "lenient"), SPEC)
+    assert [r.prop_id for r in points.collect()] == ["a"]
