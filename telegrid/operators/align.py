@@ -222,3 +222,24 @@ def bucket_first_tags(readings: DataFrame, spec: AlignSpec = AlignSpec()) -> Dat
         measurement_name(F.col("f.template_id")).alias("name"),
         F.col("f.tenant_id").alias("tenant_id"), F.col("f.gateway_id").alias("gateway_id"),
         F.col("f.equipment_id").alias("equipment_id"), "n_readings", "n_records")
+
+
+def property_dropouts(readings: DataFrame, spec: AlignSpec = AlignSpec()) -> DataFrame:
+    """Per key and property: how often a property in one non-empty bucket is missing
+    from the key's next non-empty bucket.
+
+    Filling repeats whole rows, so such a property vanishes from the aligned
+    output until it is sent again.  Each bucket row is joined to the key's next
+    bucket row on (key, bucket) -- distinct keys, so no skew.
+    """
+    from .fill import with_next
+    keys = list(spec.key_cols)
+    rows = materialize(bucket_points(drop_late(readings, spec), spec))
+    names = F.transform("props", lambda p: p["prop_id"])
+    cur = with_next(rows.select(*keys, CHUNK_COL, "bucket", names.alias("props")), keys, "bucket", spec.D,
+                    chunk_steps=spec.chunk_steps, partitioned=True).where(F.col("_next").isNotNull())
+    nxt = rows.select(*keys, F.col("bucket").alias("_next"), names.alias("next_props"))
+    gone = (cur.join(nxt, [*keys, "_next"])
+            .select(*keys, "_next", F.explode(F.array_except("props", "next_props")).alias("prop_id")))
+    return gone.groupBy(*keys, "prop_id").agg(
+        F.count(F.lit(1)).alias("n_dropouts"), F.max("_next").alias("last_dropout_ms"))

@@ -308,3 +308,10 @@ OFFSET_GAPS_SQL = """
 def gateway_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gateways silent for more than five minutes, with the records of the first minute back."""
     return audit.gateway_outages(decode_messages(messages(spark, data_dir)))
+
+
+def property_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and property: non-empty 5 s buckets that lack a property the
+    device's previous non-empty bucket had (it then vanishes from the filled output)."""
+    from ..operators.align import property_dropouts as _dropouts
+    return _dropouts(explode_readings(decode_messages(messages(spark, data_dir))), FIVE_SECONDS)

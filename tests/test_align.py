@@ -165,3 +165,22 @@ def test_strict_job_stops_on_bad_records(spark, tmp_path):
         run_alignment(spark, m, str(tmp_path / "strict"), SPEC, strict=True)
     points = run_alignment(spark, m, str(tmp_path / "lenient"), SPEC)
     assert [r.prop_id for r in points.collect()] == ["a"]
+
+
+def test_property_dropouts_match_plain_python(spark, sf_small):
+    from telegrid.plans.telemetry import property_dropouts
+    readings = naive_decode.decode(f"{sf_small}/telemetry_messages.parquet")[0]
+    aligned = naive_align.align(readings, 5000, 30000)
+    props = {}
+    for r in aligned:
+        if not r[-1]:
+            props.setdefault(r[0], {}).setdefault(r[1], set()).add(r[2])
+    exp = {}
+    for dev, buckets in props.items():
+        ts = sorted(buckets)
+        for a, b in zip(ts, ts[1:]):
+            for p in buckets[a] - buckets[b]:
+                n, last = exp.get((dev, p), (0, None))
+                exp[(dev, p)] = (n + 1, b if last is None else max(last, b))
+    got = {(r.device_id, r.prop_id): (r.n_dropouts, r.last_dropout_ms) for r in property_dropouts(spark, sf_small).collect()}
+    assert got == exp and got
