@@ -78,3 +78,14 @@ def materialize(df):
         return staged.checkpoint(eager=True)
     finally:
         staged.unpersist()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run (old state versions).
+
+    Goes through Hadoop's FileSystem so it works on any storage Spark writes to.
+    Callers pass only paths they created themselves during this run.
+    """
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(jpath, True)

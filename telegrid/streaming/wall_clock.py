@@ -30,6 +30,7 @@ from ..operators.align import (HEADER_COLUMNS, AlignSpec, merge_buckets, merge_p
 from ..operators.decode import decode_messages, explode_readings
 from ..operators.fill import CHUNK_COL, fill_gaps
 from ..schemas import ALIGNED_COLUMNS
+from ..session import remove_own_folder
 from .align import _last_schema, _open_schema
 
 
@@ -53,11 +54,22 @@ class WallClockAligner:
     def __init__(self, out_dir: str, spec: AlignSpec = AlignSpec(), clock=wall_clock):
         self.out_dir = out_dir.rstrip("/")
         self.spec = spec
+        self._written: set[int] = set()
         self.clock = clock
 
     def _state(self, batch_id: int) -> str:
         return f"{self.out_dir}/state/v={batch_id}"
 
+    def _retire(self, spark: SparkSession, batch_id: int) -> None:
+        """Record version ``batch_id`` as written by this run and remove the
+        version two batches back if this run wrote it (the next batch reads only
+        the latest; one more is kept for a re-run of the latest batch)."""
+        self._written.add(batch_id)
+        old = batch_id - 2
+        if old in self._written:
+            remove_own_folder(spark, self._state(old))
+            self._written.discard(old)
+
     def _read(self, spark: SparkSession, batch_id: int):
         spec = self.spec
         if batch_id == 0:
@@ -79,6 +91,7 @@ class WallClockAligner:
             open_pp.write.mode("overwrite").parquet(f"{base}/open")
             last.write.mode("overwrite").parquet(f"{base}/last")
             devices.write.mode("overwrite").parquet(f"{base}/devices")
+            self._retire(spark, batch_id)
             return
 
         # 1. Ticks due by now: n ticks, plus one catch-up bucket per tick while lagging.
@@ -149,6 +162,7 @@ class WallClockAligner:
             merged.write.mode("overwrite").parquet(f"{base}/open")
             last_next.write.mode("overwrite").parquet(f"{base}/last")
             devices.write.mode("overwrite").parquet(f"{base}/devices")
+            self._retire(spark, batch_id)
         finally:
             per_record.unpersist()
 
