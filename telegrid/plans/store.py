@@ -81,7 +81,7 @@ def points_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return ops.point_fields(spark.read.parquet(f"{out}/store")).select(*POINT_FIELD_COLUMNS)
 
 
-# Reference SQL (DuckDB, table ``stored_points``) for the store summaries.
+# The store summaries stated in SQL (DuckDB, table ``stored_points``); tests compare both.
 _SERIES = "name, device_id, direction, equipment_id, gateway_id, tenant_id"
 
 SERIES_CARDINALITY_SQL = f"""

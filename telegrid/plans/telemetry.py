@@ -293,7 +293,7 @@ def ingest_rate_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.ingest_rate_by_minute(decode_messages(audit.record_bytes(messages(spark, data_dir)), "n_bytes"))
 
 
-# Reference SQL (DuckDB, table ``telemetry_messages``) for the offset audits.
+# The offset audits stated in SQL (DuckDB, table ``telemetry_messages``); tests compare both.
 DUPLICATE_DELIVERIES_SQL = """
   SELECT "partition", "offset", count(*) AS copies FROM telemetry_messages
   GROUP BY "partition", "offset" HAVING count(*) >= 2"""

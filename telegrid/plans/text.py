@@ -49,7 +49,7 @@ def word_count_print(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return printed
 
 
-# Reference SQL (DuckDB, table ``text_lines``) stating what the word counts return.
+# The word counts stated in SQL (DuckDB, table ``text_lines``); tests compare both.
 _TOKENS_SQL = """
   WITH toks AS (
     SELECT (epoch_us("timestamp") // 1000) - ((epoch_us("timestamp") // 1000) % 5000) AS window_start_ms,

@@ -1,4 +1,4 @@
-"""Alignment judged by the processing clock, as the original live job runs it.
+"""Alignment judged by the processing clock, as a live job on machine time runs it.
 
 Per device: the first record processed sets the cursor to the processing time
 rounded down to the cycle, minus the allowed lateness.  A reading whose bucket
