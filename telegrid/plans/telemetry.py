@@ -315,3 +315,34 @@ def property_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     device's previous non-empty bucket had (it then vanishes from the filled output)."""
     from ..operators.align import property_dropouts as _dropouts
     return _dropouts(explode_readings(decode_messages(messages(spark, data_dir))), FIVE_SECONDS)
+
+
+# The key audits stated in SQL (DuckDB, table ``telemetry_messages``); tests compare both.
+# Keys are valid UTF-8 in these tables, so ``decode`` reads them as Spark does.
+_KEYS_SQL = """
+  WITH recs AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", key,
+                       epoch_ms("timestamp") AS arrival_ms
+                FROM telemetry_messages),
+  parts AS (SELECT *, decode(key) AS key_text, string_split(rtrim(decode(key), '/'), '/') AS p FROM recs)
+  SELECT "partition", "offset", key_text,
+         CASE WHEN key_text IS NULL THEN NULL WHEN len(p) = 3 THEN p[1] ELSE '' END AS tenant_id,
+         CASE WHEN key_text IS NULL THEN NULL WHEN len(p) = 3 THEN p[2] ELSE '' END AS template_id,
+         CASE WHEN key_text IS NULL THEN NULL WHEN len(p) = 3 THEN p[3] ELSE '' END AS device_id,
+         coalesce(key_text IS NOT NULL AND len(p) = 3, false) AS key_valid
+  FROM parts"""
+
+MESSAGE_KEY_PARTS_SQL = _KEYS_SQL
+
+MALFORMED_KEYS_BY_PARTITION_SQL = f"""
+  WITH k AS ({_KEYS_SQL})
+  SELECT "partition", count(*) AS n_records,
+         count(*) FILTER (WHERE key_text IS NULL) AS n_null_key,
+         count(*) FILTER (WHERE key_text IS NOT NULL AND NOT key_valid) AS n_invalid_key,
+         count(*) FILTER (WHERE key_valid AND (tenant_id = '' OR template_id = '' OR device_id = '')) AS n_empty_part
+  FROM k GROUP BY "partition" """
+
+TENANT_DEVICE_COLLISIONS_SQL = f"""
+  WITH k AS ({_KEYS_SQL})
+  SELECT device_id, count(DISTINCT tenant_id) AS n_tenants,
+         list_sort(list(DISTINCT tenant_id)) AS tenants, count(*) AS n_records
+  FROM k WHERE key_valid GROUP BY device_id HAVING count(DISTINCT tenant_id) >= 2"""
