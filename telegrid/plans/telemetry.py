@@ -346,3 +346,14 @@ TENANT_DEVICE_COLLISIONS_SQL = f"""
   SELECT device_id, count(DISTINCT tenant_id) AS n_tenants,
          list_sort(list(DISTINCT tenant_id)) AS tenants, count(*) AS n_records
   FROM k WHERE key_valid GROUP BY device_id HAVING count(DISTINCT tenant_id) >= 2"""
+
+PRODUCER_RETRIES_SQL = """
+  WITH recs AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", key, value,
+                       epoch_us("timestamp") // 1000 AS arrival_ms
+                FROM telemetry_messages WHERE key IS NOT NULL AND value IS NOT NULL),
+  g AS (SELECT min({'p': "partition", 'o': "offset"}) AS first, any_value(key) AS key, count(*) AS n_records,
+               min(arrival_ms) AS first_arrival_ms, max(arrival_ms) AS last_arrival_ms
+        FROM recs GROUP BY key, value HAVING count(*) >= 2)
+  SELECT first.p AS first_partition, first.o AS first_offset, decode(key) AS key_text, n_records,
+         first_arrival_ms, last_arrival_ms
+  FROM g"""

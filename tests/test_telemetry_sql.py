@@ -12,6 +12,7 @@ from telegrid.plans import telemetry
     ("message_key_parts", telemetry.MESSAGE_KEY_PARTS_SQL),
     ("malformed_keys_by_partition", telemetry.MALFORMED_KEYS_BY_PARTITION_SQL),
     ("tenant_device_collisions", telemetry.TENANT_DEVICE_COLLISIONS_SQL),
+    ("producer_retries", telemetry.PRODUCER_RETRIES_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 def test_audits_match_sql(spark, request, name, sql, which):
