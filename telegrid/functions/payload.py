@@ -74,7 +74,11 @@ def decoded_struct_sql(body_col: str = "body_text", key_col: str = "key_text") -
         WHEN h IS NULL THEN 'bad_json'
         WHEN NOT coalesce(startswith(h.fields, '{{'), false) THEN 'no_fields'
         WHEN raw IS NULL OR exists(typed, x -> x.time_ms IS NULL) THEN 'bad_sample' END"""
-    json_text = (f"CASE WHEN reason IS NULL AND exists(typed, x -> x.vt LIKE 'OBJECT%' OR x.vt LIKE 'ARRAY%') "
+    # Value texts, parsed only for bodies that need them: object and array values
+    # (a variant sorts object members), and decimal zeros (a variant decimal has
+    # no negative zero, the text keeps the sign of -0.0).
+    json_text = (f"CASE WHEN reason IS NULL AND exists(typed, x -> x.vt LIKE 'OBJECT%' OR x.vt LIKE 'ARRAY%' "
+                 f"OR (x.vt LIKE 'DECIMAL%' AND variant_get(x.v, '$', 'double') = 0)) "
                  f"THEN transform(map_values(from_json(h.fields, '{VALUE_TEXT_SCHEMA}')), s -> s.value) END")
     kind = _KIND_SQL.replace("vt", "x.vt")
     # Only bodies that repeat a property name pay for removing the earlier entries.
@@ -88,7 +92,10 @@ def decoded_struct_sql(body_col: str = "body_text", key_col: str = "key_text") -
           'time_ms', x.time_ms,
           'value_kind', {kind},
           'value_long', CASE WHEN x.vt IN {_LONG_TYPES} THEN variant_get(x.v, '$', 'bigint') END,
-          'value_double', CASE WHEN x.vt LIKE 'DECIMAL%' OR x.vt IN ('DOUBLE','FLOAT')
+          'value_double', CASE WHEN x.vt LIKE 'DECIMAL%' AND variant_get(x.v, '$', 'double') = 0
+                                    AND startswith(try_element_at(jt, x.pos + 1), '-')
+                               THEN CAST('-0.0' AS DOUBLE)
+                               WHEN x.vt LIKE 'DECIMAL%' OR x.vt IN ('DOUBLE','FLOAT')
                                THEN variant_get(x.v, '$', 'double') END,
           'value_bool', CASE WHEN x.vt = 'BOOLEAN' THEN variant_get(x.v, '$', 'boolean') END,
           'value_string', CASE WHEN x.vt = 'STRING' THEN variant_get(x.v, '$', 'string')

@@ -123,7 +123,8 @@ def test_parse_cycle():
 
 
 def _norm(rows):
-    return sorted((tuple("nan" if isinstance(x, float) and math.isnan(x) else x for x in r) for r in rows), key=repr)
+    # floats by their text, so -0.0 and 0.0 (and nan) are told apart
+    return sorted((tuple(repr(x) if isinstance(x, float) else x for x in r) for r in rows), key=repr)
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])

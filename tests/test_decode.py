@@ -49,6 +49,13 @@ def test_payload_kinds_and_order(spark):
     assert by["b"].value_bool is True and by["j"].value_string == '{"z":1,"a":[1,2.5]}'
 
 
+def test_negative_zero_keeps_its_sign(spark):
+    raw = '{"fields":{"a":{"time":1,"value":-0.0},"b":{"time":1,"value":0.0},"c":{"time":1,"value":-0}}}'
+    d = _decode(spark, [("t/m/d", raw, 0, 1, 10)])[(0, 1)]
+    got = {s.prop_id: (s.value_kind, repr(s.value_double), s.value_long) for s in d.samples}
+    assert got == {"a": ("double", "-0.0", None), "b": ("double", "0.0", None), "c": ("long", "None", 0)}
+
+
 def test_repeated_property_keeps_last(spark):
     raw = '{"id":"x","fields":{"a":{"time":1,"value":1},"b":{"time":2,"value":2},"a":{"time":3,"value":"q"}}}'
     d = _decode(spark, [("t/m/d", raw, 0, 1, 10)])[(0, 1)]
@@ -97,7 +104,8 @@ def test_empty_fields_and_summary(spark):
 
 
 def _norm(rows):
-    return sorted((tuple("nan" if isinstance(x, float) and math.isnan(x) else x for x in r) for r in rows), key=repr)
+    # floats by their text, so -0.0 and 0.0 (and nan) are told apart
+    return sorted((tuple(repr(x) if isinstance(x, float) else x for x in r) for r in rows), key=repr)
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])

@@ -121,3 +121,62 @@ def test_lines_sent_from_executors(spark, sf_small, tmp_path):
     assert sorted(sent) == sorted(r.line for r in lines.collect())
     # made-up credentials, only to check they stay out of the printed form
     assert "secret" not in repr(HttpLineTransport("http://store:8086", "db", "u", "secret"))
+
+
+def _py_line(name, tags, fields, time_ms):
+    """Line protocol written directly in Python, as the format defines it."""
+    import numpy as np
+
+    def esc(s, chars):
+        s = s.replace("\n", "\\n")
+        for ch in chars:
+            s = s.replace(ch, "\\" + ch)
+        return s
+
+    def val(kind, l, d, b, s):
+        if kind == "long":
+            return f"{l}i"
+        if kind == "double":
+            return np.format_float_positional(d, unique=True, trim="0")
+        if kind == "boolean":
+            return "true" if b else "false"
+        return '"' + s.replace("\\", "\\\\").replace('"', '\\"').replace("\n", "\\n") + '"'
+
+    out = esc(name, ", ")
+    for k, v in tags:
+        if v:
+            out += "," + esc(k, ",= ") + "=" + esc(v, ",= ")
+    parts = [esc(f, ",= ") + "=" + val(*rest) for f, *rest in sorted(fields) if rest[0] != "null"]
+    return f"{out} {','.join(parts)} {time_ms}"
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_exported_lines_match_python_encoder(spark, request, which, tmp_path):
+    sf_small = request.getfixturevalue(which)
+    import naive_align
+    import naive_decode
+    readings = naive_decode.decode(f"{sf_small}/telemetry_messages.parquet")[0]
+    points = {}
+    for r in naive_align.align(readings, 5000, 30000):
+        dev, t, prop, kind, l, d, b, s, name, tenant, gw, eq, direction, stamp, _ = r
+        p = points.setdefault((dev, t), {"name": name, "tags": [("device_id", dev), ("direction", direction),
+                                                                 ("equipment_id", eq), ("gateway_id", gw),
+                                                                 ("tenant_id", tenant)],
+                                          "fields": [("storage_time", "long", stamp, None, None, None)]})
+        if prop != "storage_time":
+            p["fields"].append((prop, kind, l, d, b, s))
+    expected = {k: _py_line(p["name"], p["tags"], p["fields"], k[1]) for k, p in points.items()}
+    got = {(r.device_id, r.time_ms): r.line for r in
+           plans.telemetry_points_export(spark, sf_small, str(tmp_path / "x")).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_stored_lines_match_python_encoder(spark, request, which):
+    d = request.getfixturevalue(which)
+    tag_cols = ["device_id", "direction", "equipment_id", "gateway_id", "tenant_id"]
+    got = sorted(r.line for r in plans.point_line_protocol(spark, d).collect())
+    expected = sorted(
+        _py_line(p.name, [(c, p[c]) for c in tag_cols], list(zip(p.fields, p.kind, p.l, p.d, p.b, p.s)), p.time_ms)
+        for p in plans.stored(spark, d).collect())
+    assert got == expected
