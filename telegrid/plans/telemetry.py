@@ -80,7 +80,9 @@ def message_landing(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = out_dir or new_work_dir(spark, "landing")
     decoded = distinct_records(decode_messages(messages(spark, data_dir))).persist(StorageLevel.DISK_ONLY)
     try:
-        write_table(explode_readings(decoded), f"{out}/readings")
+        # one folder per arrival hour, so time-bounded reads skip the rest
+        hour = (F.col("arrival_ms") - F.pmod("arrival_ms", F.lit(3600000))).alias("arrival_hour")
+        write_partitioned(explode_readings(decoded).select("*", hour), f"{out}/readings", "arrival_hour")
         write_table(quarantine(decoded), f"{out}/quarantine")
     finally:
         decoded.unpersist()
