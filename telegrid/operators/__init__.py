@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks: decode, align, fill, text, points, audits, estimates."""
