@@ -35,15 +35,20 @@ def word_totals(lines: DataFrame, width_ms: int = WINDOW_MS) -> DataFrame:
                                           F.count(F.lit(1)).alias("n_windows"))
 
 
-def top_words_per_window(lines: DataFrame, k: int = 10, width_ms: int = WINDOW_MS) -> DataFrame:
+def top_words_per_window(lines: DataFrame, k: int = 10, width_ms: int = WINDOW_MS, salts: int = 64) -> DataFrame:
     """The ``k`` most frequent words of each window (ties by word), with their rank.
 
-    The ranking window is per time window: its size is the window's distinct
-    words, bounded by the feed rate over one window, not by the whole feed.
+    Two stages so no window is ranked whole in one task: words of a window are
+    spread over ``salts`` groups by a hash of the word, each group keeps its own
+    top ``k`` (the overall top ``k`` is among them), then at most ``salts * k``
+    candidates per window are ranked.
     """
-    counts = window_word_counts(lines, width_ms)
-    w = Window.partitionBy("window_start_ms").orderBy(F.col("count").desc(), F.col("word").asc())
-    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    counts = window_word_counts(lines, width_ms).withColumn("_salt", F.pmod(F.xxhash64("word"), F.lit(salts)))
+    order = [F.col("count").desc(), F.col("word").asc()]
+    local = (counts.withColumn("_r", F.row_number().over(Window.partitionBy("window_start_ms", "_salt").orderBy(*order)))
+             .where(F.col("_r") <= k))
+    w = Window.partitionBy("window_start_ms").orderBy(*order)
+    return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("window_start_ms", F.col("rank").cast("int").alias("rank"), "word", "count"))
 
 
