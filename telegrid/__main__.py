@@ -4,7 +4,7 @@
     python -m telegrid land       --tables DIR --out DIR
     python -m telegrid word-count --tables DIR --out DIR
     python -m telegrid export     --tables DIR --out DIR
-    python -m telegrid align-stream      --source DIR --out DIR --checkpoint DIR [--once]
+    python -m telegrid align-stream      --source DIR --out DIR --checkpoint DIR [--once] [--hold-ms N]
     python -m telegrid word-count-stream --source DIR --out DIR --checkpoint DIR [--once]
 
 ``--tables`` holds ``telemetry_messages.parquet`` / ``text_lines.parquet``;
@@ -31,6 +31,8 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--lateness-ms", type=int)
     ap.add_argument("--by-tenant", action="store_true")
     ap.add_argument("--once", action="store_true", help="streams: process what is there, then stop")
+    ap.add_argument("--hold-ms", type=int, default=0,
+                    help="align-stream: delay emission past the due time, for partitions that lag each other")
     a = ap.parse_args(argv)
     spark = build_session(f"telegrid-{a.job}")
     keys = ("tenant_id", "device_id") if a.by_tenant else ("device_id",)
@@ -53,7 +55,8 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "align-stream":
         from .sources import stream_messages
         from .streaming.align import start_alignment_stream
-        start_alignment_stream(stream_messages(spark, a.source), a.out, a.checkpoint, spec, trigger).awaitTermination()
+        start_alignment_stream(stream_messages(spark, a.source), a.out, a.checkpoint, spec, trigger,
+                               hold_ms=a.hold_ms).awaitTermination()
     elif a.job == "word-count-stream":
         from .sources import stream_text_lines
         from .streaming.word_count import start_word_count
