@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JError, Py4JNetworkError
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC times, adaptive execution with skew
 # handling, Arrow for the few pandas steps, RocksDB for streaming state.
@@ -61,6 +63,28 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh work folder and continue from there.
+
+    Cuts the lineage like a checkpoint, computes the plan once, and keeps the
+    columns prunable.  The folder is removed when this Python process ends.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def remove() -> None:
+        try:
+            fs.delete(jpath, True)
+        except (Py4JError, Py4JNetworkError, OSError):
+            pass  # the JVM has gone; the folder stays in the checkpoint folder
+
+    atexit.register(remove)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Write ``df`` to the checkpoint folder and continue from there.
 
