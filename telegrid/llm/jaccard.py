@@ -13,9 +13,9 @@ not yet connected, so the components are exact:
    bound the overlap from above, which rules out most pairs of a tile.
 4. The rest are decided by intersecting the sorted shingles of both whole texts.
 
-A tile first tries each text against one hub.  Only texts that are then still in
-different components are tried with each other, so a tile of a hundred thousand near
-copies costs a hundred thousand pairs, not their square.  Texts with equal sets are
+A tile first tries each text against one hub, and again with other hubs while that helps.  Only
+texts that are then still in different components are tried with each other, so a tile
+of a hundred thousand near copies costs some hundred thousand pairs, not their square.  Texts with equal sets are
 one class from the start.
 """
 
@@ -33,8 +33,10 @@ from telegrid.session import written
 
 WIDTH = 5
 PERCENT = 75
-# A shingle counts as common when about one text in COMMON_ONE_IN holds it.
-COMMON_ONE_IN = 2000
+# Length of the list of common shingles (8 bytes each).
+COMMON = 1 << 20
+# Most texts of one side of a pair of blocks into which a large tile is cut.
+SIDE = 1024
 _BLOCK_DOCS, _BLOCK_SHINGLES = 8192, 4_000_000
 
 
@@ -47,16 +49,15 @@ def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """Sorted hashes of the shingles that many texts hold.
 
     Every text is counted, block by block; blocks report what at least three of their
-    texts share.  The list only sets the order of shingles, so results never depend on
-    it.  It holds at most 2 * COMMON_ONE_IN times the mean number of shingles of a text.
+    texts share, and the COMMON most frequent are listed.  The list only sets the order
+    of shingles, so results never depend on it.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def report() -> pa.RecordBatch:
             values, n = np.unique(np.concatenate(held), return_counts=True)
-            least = max(3, len(held) // (2 * COMMON_ONE_IN))
-            keep = n >= least
+            keep = n >= 3
             return pa.RecordBatch.from_arrays([pa.array(values[keep].view(np.int64)), pa.array(n[keep])], ["shingle", "texts"])
 
         total = 0
@@ -70,15 +71,15 @@ def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
         if held:
             yield report()
 
-    least = max(3, docs.count() // (2 * COMMON_ONE_IN))
     rows = (docs.select("text").mapInArrow(count, "shingle long, texts long")
-            .groupBy("shingle").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least).select("shingle"))
+            .groupBy("shingle").agg(F.sum("texts").alias("texts"))
+            .orderBy(F.desc("texts"), "shingle").limit(COMMON).select("shingle"))
     return np.sort(rows.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """One bit for each hashed shingle, in a power of two of bits not below their number."""
-    bits = np.zeros(max(64, 1 << (len(shingles) - 1).bit_length()), np.uint8)
+    """One bit for each hashed shingle, in a power of two of bits, at least four for each."""
+    bits = np.zeros(max(64, 4 << (len(shingles) - 1).bit_length()), np.uint8)
     bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = 1
     return np.packbits(bits, bitorder="little").tobytes()
 
@@ -147,10 +148,75 @@ def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         bound, "a long, b long, doc_a long, doc_b long")
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that link, decided on the whole texts."""
-    pairs = written(_plausible(pairs, classes, percent), "jaccard-pairs")
-    ids = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
+def _within(members: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
+    """Positions of the members of one tile that may link, are in different components and
+    lie on different sides, if the tile has two."""
+    side, root, size = (members.column(c).to_numpy() for c in ("side", "root", "n_shingles"))
+    bits = [np.frombuffer(b, np.uint64) for b in members.column("bits").to_pylist()]
+    length = np.array([len(b) for b in bits])
+    two = members.column("lo")[0].as_py() != members.column("hi")[0].as_py()
+    for words in np.unique(length):
+        # Every longer bitmap is folded to this length and held against those of this length.
+        at = np.flatnonzero((length == words) | (length == 2 * words))
+        folded = np.stack([np.bitwise_or.reduce(bits[i].reshape(-1, words), axis=0) for i in at])
+        for i, x in zip(at, folded):
+            if length[i] != words:
+                continue
+            fit = (root[at] != root[i]) & ((length[at] != words) | (at > i))
+            fit &= (100 * size[at] >= percent * size[i]) & (percent * size[at] <= 100 * size[i])
+            if two:
+                fit &= side[at] != side[i]
+            near = np.flatnonzero(fit)
+            if len(near):
+                y, n = folded[near], size[at[near]]
+                most = np.minimum(size[i] - np.bitwise_count(x & ~y).sum(1, dtype=np.int64), n - np.bitwise_count(y & ~x).sum(1, dtype=np.int64))
+                for j in at[near[most * (100 + percent) >= percent * (size[i] + n)]]:
+                    yield i, j
+
+
+def _plausible_within(tiles: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Like _plausible, for all pairs of a tile that are in different components.
+
+    A tile of more than SIDE texts is cut into blocks, and each two blocks meet in a task of
+    their own.  Only pairs that the bitmaps allow leave the task.
+    """
+    sides = tiles.groupBy("shingle").agg(F.ceil(F.count("*") / SIDE).cast("int").alias("sides"))
+    dealt = (tiles.join(sides, "shingle")
+             .withColumn("side", F.pmod(F.xxhash64("key"), "sides").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+             .join(classes, "key")
+             .select("shingle", F.least("side", "other").alias("lo"), F.greatest("side", "other").alias("hi"),
+                     "side", "key", "root", "doc", "n_shingles", "bits"))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(table: pa.Table, cuts: np.ndarray) -> pa.RecordBatch:
+            found = [(a + i, a + j) for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1
+                     for i, j in _within(table.slice(a, b - a), percent)]
+            i, j = np.array(found, np.int64).reshape(-1, 2).T
+            key, doc = table.column("key").to_numpy(), table.column("doc").to_numpy()
+            more = key[i] > key[j]
+            i, j = np.where(more, i, j), np.where(more, j, i)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (key[i], key[j], doc[i], doc[j])], ["a", "b", "doc_a", "doc_b"])
+
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = (pa.concat_tables([rest, table]) if rest else table).combine_chunks()
+            place = np.stack([table.column(c).to_numpy().astype(np.int64) for c in ("shingle", "lo", "hi")])
+            cuts = np.concatenate(([0], np.flatnonzero((place[:, 1:] != place[:, :-1]).any(0)) + 1))
+            yield pairs(table, cuts)
+            rest = table.slice(cuts[-1])
+        if rest:
+            yield pairs(rest, np.array([0, len(rest)]))
+
+    return (dealt.repartition("shingle", "lo", "hi").sortWithinPartitions("shingle", "lo", "hi")
+            .mapInArrow(meet, "a long, b long, doc_a long, doc_b long").distinct())
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The plausible pairs (a, b) that link, decided on the whole texts."""
+    pairs = written(pairs, "jaccard-pairs")
+    ids = pairs.select(F.col("doc_a").alias("doc_id")).union(pairs.select("doc_b")).distinct()
     texts = written(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "jaccard-texts")
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,6 +238,14 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, p
     return both.mapInArrow(decide, "a long, b long")
 
 
+def _still_apart(tiles: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tiles whose texts lie in more than one component, with the new roots."""
+    rooted = tiles.drop("root").join(roots.withColumnRenamed("node", "key"), "key", "left").select(
+        "shingle", "key", F.coalesce("root", "key").alias("root"))
+    apart = rooted.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("shingle")
+    return written(rooted.join(apart, "shingle"), "jaccard-tiles")
+
+
 def jaccard_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Groups documents whose word shingles overlap, directly or through others.
 
@@ -189,23 +263,26 @@ def jaccard_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
         "key", F.col("x.doc_id").alias("doc"), "x.n_shingles", "x.bits"), "jaccard-classes")
 
     heads = named.where("head is not null").select("key", F.explode("head").alias("shingle"))
-    shared = heads.groupBy("shingle").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
-    tiles = written(heads.join(shared.select("shingle", "hub"), "shingle"), "jaccard-tiles")
-
-    tried = tiles.where("key != hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct()
-    links = written(_linked(tried, classes, docs, width, percent), "jaccard-links")
-    roots = connected_components(links)
+    shared = heads.groupBy("shingle").agg(F.min("key").alias("x"), F.max("key").alias("y")).where("x < y").select("shingle")
+    tiles = written(heads.join(shared, "shingle").distinct().withColumn("root", F.col("key")), "jaccard-tiles")
+    # Of shingles that the same texts share, one is enough.
+    same = tiles.groupBy("shingle").agg(F.bit_xor(F.xxhash64("key")).alias("texts"), F.count("*").alias("n"))
+    tiles = written(tiles.join(same.groupBy("texts", "n").agg(F.min("shingle").alias("shingle")).select("shingle"), "shingle"), "jaccard-tiles")
+
+    links, turn, more = None, 0, True
+    while more:
+        hubs = tiles.groupBy("shingle").agg(F.min_by(F.struct("key", "root"), F.xxhash64("key", F.lit(turn))).alias("hub"))
+        tried = _plausible(tiles.join(hubs, "shingle").where("root != hub.root").select(
+            F.greatest("key", "hub.key").alias("a"), F.least("key", "hub.key").alias("b")).distinct(), classes, percent)
+        found = written(_linked(tried, docs, width, percent), "jaccard-links")
+        links = links.unionByName(found) if links else found
+        tiles = _still_apart(tiles, connected_components(links))
+        turn += 1
+        # Another hub pays while it connects many of the texts that are still apart.
+        more = 20 * found.count() > tiles.select("key").distinct().count()
+    roots = connected_components(links.unionByName(_linked(_plausible_within(tiles, classes, percent), docs, width, percent)))
 
     at = F.coalesce("root", "key")
-    members = tiles.join(roots.withColumnRenamed("node", "key"), "key", "left").select("shingle", "key", "hub", at.alias("root"))
-    apart = members.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("shingle")
-    open_tiles = written(members.join(apart, "shingle").where("key != hub").distinct(), "jaccard-open")
-    a = open_tiles.select("shingle", F.col("key").alias("a"), F.col("root").alias("root_a"))
-    b = open_tiles.select("shingle", F.col("key").alias("b"), F.col("root").alias("root_b"))
-    rest = a.join(b, "shingle").where("a < b and root_a != root_b").select("a", "b").distinct()
-    more = _linked(rest, classes, docs, width, percent)
-    roots = connected_components(links.unionByName(more))
-
     rooted = classes.select("key", "doc").join(roots.withColumnRenamed("node", "key"), "key", "left").select("key", "doc", at.alias("root"))
     named_roots = rooted.groupBy("root").agg(F.min("doc").alias("component"))
     found = rooted.join(named_roots, "root").select("key", "component")

@@ -1,7 +1,7 @@
 """Vectorised word splitting and hashing of Arrow text columns.
 
 A word is a maximal run of bytes other than the blank and the control characters
-09 to 0D, with A-Z read as a-z.  Hashes are the same on every machine and in every
+09 to 0D; hashes read A-Z as a-z unless told otherwise.  Hashes are the same on every machine and in every
 run; two different words share a 64-bit hash with a chance of about 2**-64.
 """
 
@@ -62,17 +62,19 @@ def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends
 
 
-def hash_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, computed from running sums over blocks of bytes."""
+def hash_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """A 64-bit hash of each word, computed from running sums over blocks of bytes.
+    Without ``fold``, capitals A-Z count as letters of their own."""
+    values = _BYTE[_LOWER] if fold else _BYTE
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
         base = starts[at]
         to = max(at + 1, int(np.searchsorted(ends, base + BLOCK, side="right")))
         if ends[to - 1] - base > BLOCK:  # one word longer than a block
-            out[at] = _long_word(raw[base:ends[at]])
+            out[at] = _long_word(raw[base:ends[at]], values)
         else:
-            part = _BYTE[_LOWER[raw[base:ends[to - 1]]]]
+            part = values[raw[base:ends[to - 1]]]
             part *= _POWERS[:len(part)]
             sums = np.zeros(len(part) + 1, np.uint64)
             np.cumsum(part, out=sums[1:])
@@ -82,10 +84,10 @@ def hash_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix(out + (ends - starts).astype(np.uint64))
 
 
-def _long_word(word: np.ndarray) -> np.uint64:
+def _long_word(word: np.ndarray, values: np.ndarray) -> np.uint64:
     total, scale = 0, 1
     for i in range(0, len(word), BLOCK):
-        part = _BYTE[_LOWER[word[i:i + BLOCK]]]
+        part = values[word[i:i + BLOCK]]
         total += int((part * _POWERS[:len(part)]).sum(dtype=np.uint64)) * scale
         scale = scale * pow(_BASE, BLOCK, 1 << 64) % (1 << 64)
     return _U(total % (1 << 64))
