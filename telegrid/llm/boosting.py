@@ -58,6 +58,8 @@ def train_trees(x: np.ndarray, y: np.ndarray, direction: np.ndarray) -> BoostedT
             left, right = 2 * i + 1, 2 * i + 2
             low[left], high[left], low[right], high[right] = low[i], high[i], low[i], high[i]
             # Leaves below keep to their side of the middle, so the order holds in the whole tree.
+            if limit == np.inf:
+                continue
             if direction[f] > 0:
                 high[left] = low[right] = middle
             elif direction[f] < 0:

@@ -28,7 +28,7 @@ CLASS = 16
 END = 2
 BINS = 1024
 # Words whose ids a task keeps at a time.
-KEPT = 500_000
+KEPT = 1_000_000
 
 
 class WordIds(dict):
@@ -43,8 +43,8 @@ class WordIds(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        if word.isascii() and word.isalpha():
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes() if word.islower() else self[word.lower()]
         elif len(word) > 1 and word[-1] in ",." and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         else:
@@ -53,8 +53,9 @@ class WordIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
-        if len(self) > KEPT:
-            self.clear()
+        if len(self) > KEPT:  # frequent words came first
+            while len(self) > KEPT // 2:
+                self.popitem()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
