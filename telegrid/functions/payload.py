@@ -7,9 +7,9 @@ of failing when a body cannot be decoded.
 
 Three parses, all JVM side:
 
-1. the body wrapped in ``[...]`` as an array of a header struct whose members
-   are all text -- exactly one element means exactly one JSON value, and the
-   header keeps ``fields`` as compact JSON text;
+1. the body and an end mark in ``[...]`` as an array of a header struct whose
+   members are text -- reaching the mark as second element means the body is
+   exactly one JSON value, and the header keeps ``fields`` as compact JSON text;
 2. ``fields`` as ``map<string, struct<time: bigint, value: variant>>`` --
    document order and repeated names are kept; a time that is missing, null,
    quoted or fractional reads as null (the record is set aside), a sample that
@@ -27,7 +27,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 # Reasons a record is set aside, in the order they are checked.
 QUARANTINE_REASONS = ["null_key", "null_body", "bad_json", "no_fields", "bad_sample"]
 
-HEADER_ARRAY_SCHEMA = "array<struct<id:string,gateway:string,equipment:string,fields:string>>"
+HEADER_ARRAY_SCHEMA = "array<struct<id:string,gateway:string,equipment:string,fields:string,end_of_body:boolean>>"
+# Follows the body in the array: reached only if the body is one whole JSON value.
+END_MARK = '{"end_of_body":true}'
+STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 SAMPLES_SCHEMA = "map<string,struct<time:bigint,value:variant>>"
 VALUE_TEXT_SCHEMA = "map<string,struct<value:string>>"
 
@@ -61,7 +64,7 @@ def decoded_struct_sql(body_col: str = "body_text", key_col: str = "key_text") -
     value_double, value_bool, value_string>`` keeping only the last entry of a
     repeated name (null when the record is set aside).
     """
-    one_object = (f"CASE WHEN w IS NOT NULL AND size(w) = 1 AND w[0] IS NOT NULL "
+    one_object = (f"CASE WHEN size(w) = 2 AND w[1].end_of_body AND w[0] IS NOT NULL "
                   f"AND regexp_like({body_col}, '^[ \\t\\r\\n]*[{{]') THEN w[0] END")
     typed = """transform(map_entries(raw), (e, i) -> named_struct(
         'pos', i,
@@ -69,18 +72,23 @@ def decoded_struct_sql(body_col: str = "body_text", key_col: str = "key_text") -
         'time_ms', e.value.time,
         'v', e.value.value,
         'vt', schema_of_variant(e.value.value)))"""
+    # A text that looks like an object is not one; only bodies with a text there pay for the closer look.
+    is_object = (f"""(NOT regexp_like({body_col}, '"fields"[ \\t\\r\\n]*:[ \\t\\r\\n]*"') """
+                 f"""OR from_json(concat('[', {body_col}, ']'), 'array<struct<fields:map<string,string>>>')[0].fields IS NOT NULL)""")
     reason = f"""CASE WHEN {key_col} IS NULL THEN 'null_key'
         WHEN {body_col} IS NULL THEN 'null_body'
         WHEN h IS NULL THEN 'bad_json'
-        WHEN NOT coalesce(startswith(h.fields, '{{'), false) THEN 'no_fields'
+        WHEN NOT coalesce(startswith(h.fields, '{{'), false) OR NOT {is_object} THEN 'no_fields'
         WHEN raw IS NULL OR exists(typed, x -> x.time_ms IS NULL) THEN 'bad_sample' END"""
     # Value texts, parsed only for bodies that need them: object and array values
     # (a variant sorts object members), and decimal zeros (a variant decimal has
     # no negative zero, the text keeps the sign of -0.0).
-    json_text = (f"CASE WHEN reason IS NULL AND exists(typed, x -> x.vt LIKE 'OBJECT%' OR x.vt LIKE 'ARRAY%' "
+    json_text = (f"CASE WHEN reason IS NULL AND exists(typed, x -> x.v IS NULL OR x.vt LIKE 'OBJECT%' OR x.vt LIKE 'ARRAY%' "
                  f"OR (x.vt LIKE 'DECIMAL%' AND variant_get(x.v, '$', 'double') = 0)) "
                  f"THEN transform(map_values(from_json(h.fields, '{VALUE_TEXT_SCHEMA}')), s -> s.value) END")
-    kind = _KIND_SQL.replace("vt", "x.vt")
+    # An object that repeats a member has no variant, but its text shows what it is.
+    no_variant = "x.v IS NULL AND coalesce(left(try_element_at(jt, x.pos + 1), 1) IN ('{', '['), false)"
+    kind = f"CASE WHEN {no_variant} THEN 'json' ELSE {_KIND_SQL.replace('vt', 'x.vt')} END"
     # Only bodies that repeat a property name pay for removing the earlier entries.
     kept = ("CASE WHEN size(array_distinct(transform(typed, x -> x.prop_id))) = size(typed) THEN typed "
             "ELSE filter(typed, x -> NOT exists(typed, y -> y.prop_id = x.prop_id AND y.pos > x.pos)) END")
@@ -99,7 +107,7 @@ def decoded_struct_sql(body_col: str = "body_text", key_col: str = "key_text") -
                                THEN variant_get(x.v, '$', 'double') END,
           'value_bool', CASE WHEN x.vt = 'BOOLEAN' THEN variant_get(x.v, '$', 'boolean') END,
           'value_string', CASE WHEN x.vt = 'STRING' THEN variant_get(x.v, '$', 'string')
-                               WHEN x.vt LIKE 'OBJECT%' OR x.vt LIKE 'ARRAY%'
+                               WHEN x.vt LIKE 'OBJECT%' OR x.vt LIKE 'ARRAY%' OR ({no_variant})
                                THEN try_element_at(jt, x.pos + 1) END)) END"""
     result = ("named_struct('reason', reason, 'msg_id', h.id, 'gateway_id', h.gateway, "
               f"'equipment_id', h.equipment, 'samples', {samples})")
@@ -108,7 +116,7 @@ def decoded_struct_sql(body_col: str = "body_text", key_col: str = "key_text") -
     expr = _let(typed, "typed", expr)
     expr = _let(f"CASE WHEN startswith(h.fields, '{{') THEN from_json(h.fields, '{SAMPLES_SCHEMA}') END", "raw", expr)
     expr = _let(one_object, "h", expr)
-    expr = _let(f"from_json(concat('[', {body_col}, ']'), '{HEADER_ARRAY_SCHEMA}')", "w", expr)
+    expr = _let(f"from_json(concat('[', {body_col}, ',{END_MARK}]'), '{HEADER_ARRAY_SCHEMA}', {STRICT})", "w", expr)
     return expr
 
 

@@ -40,13 +40,12 @@ def byte_digest(col: str) -> "F.Column":
 def producer_retries(messages: DataFrame) -> DataFrame:
     """Groups of records whose key and value bytes are equal, stored at several offsets.
 
-    Records are grouped on digests of key and value (SHA-256 and length), so
-    only fixed-size digests are shuffled, whatever the body size.
+    Bodies are replaced by digests (SHA-256 and length) before anything is
+    shuffled, whatever their size.
     """
-    recs = distinct_records(messages.select(
-        "partition", "offset", "key", "value", F.unix_millis("timestamp").alias("arrival_ms")))
-    recs = recs.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    g = recs.groupBy(byte_digest("key").alias("_k"), byte_digest("value").alias("_v")).agg(
+    recs = distinct_records(messages.where("key is not null and value is not null").select(
+        "partition", "offset", "key", byte_digest("value").alias("_v"), F.unix_millis("timestamp").alias("arrival_ms")))
+    g = recs.groupBy(byte_digest("key").alias("_k"), "_v").agg(
         F.min(F.struct("partition", "offset")).alias("first"),
         F.count(F.lit(1)).alias("n_records"),
         F.min("arrival_ms").alias("first_arrival_ms"),
@@ -95,8 +94,8 @@ def message_id_repeats(decoded: DataFrame) -> DataFrame:
     are counted on their digests (see ``byte_digest``).
     """
     d = distinct_records(rows_where(decoded, "reason IS NULL AND msg_id IS NOT NULL",
-                                    ["partition", "offset", "msg_id", "device_id", "value"]))
-    d = d.withColumn("value", byte_digest("value"))
+                                    ["partition", "offset", "msg_id", "device_id", "value"])
+                         .withColumn("value", byte_digest("value")))
     return (d.groupBy("msg_id").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_distinct("device_id").alias("n_devices"),

@@ -1,42 +1,28 @@
 """Windowed word count as a Structured Streaming job.
 
-Tumbling 5 s windows on the line's arrival time, append mode: a (window, word)
-row is emitted once, when the watermark passes the window's end, and never
-changes afterwards.  The watermark delay is the disorder tolerated in arrival
-times; rows later than that would be dropped by Spark, so size it to the
-source's disorder.
+Tumbling windows on a line's arrival time.  Each micro-batch writes the counts of its own
+lines to a folder of its own; the count of a window is the sum over the batches.  So a line
+counts however far it lags behind others, no state is kept, and a batch that runs again
+replaces what it wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.tokens import tokenize
+from ..operators.text import window_word_counts
 
 
-def windowed_word_counts(lines: DataFrame, width: str = "5 seconds", delay: str = "10 seconds") -> DataFrame:
-    """Streaming counts per word and tumbling window (``window_start_ms``, ``word``, ``count``)."""
-    words = (lines.withWatermark("timestamp", delay)
-             .select("timestamp", F.explode(tokenize("value")).alias("word")))
-    counts = words.groupBy(F.window("timestamp", width).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
-    return counts.select(F.unix_millis(F.col("w.start")).alias("window_start_ms"), "word", "count")
+def start_word_count(lines: DataFrame, out_dir: str, checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
+    """Count words per window under ``out_dir``; ``read_word_counts`` adds the parts up."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        window_word_counts(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-
-def start_word_count(lines: DataFrame, out_path: str, checkpoint: str, *, delay: str = "10 seconds",
-                     trigger: dict | None = None, fmt: str = "parquet") -> StreamingQuery:
-    """Write closed windows' counts to ``out_path`` (exactly once via the file sink log)."""
-    w = (windowed_word_counts(lines, delay=delay).writeStream.outputMode("append").format(fmt)
-         .option("path", out_path).option("checkpointLocation", checkpoint))
-    w = w.trigger(**(trigger or {"availableNow": True}))
-    return w.start()
+    w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_word_count_print(lines: DataFrame, out_path: str, checkpoint: str, *, delay: str = "10 seconds",
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Write each closed window's counts as '(word,count)' text lines."""
-    counts = windowed_word_counts(lines, delay=delay)
-    printed = counts.select(F.format_string("(%s,%d)", F.col("word"), F.col("count")).alias("value"))
-    w = (printed.writeStream.outputMode("append").format("text")
-         .option("path", out_path).option("checkpointLocation", checkpoint))
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Counts per window and word (``window_start_ms``, ``word``, ``count``) over all lines so far."""
+    return spark.read.parquet(out_dir).groupBy("window_start_ms", "word").agg(F.sum("count").alias("count"))

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telegrid.functions.keys import key_parts
-from telegrid.operators.decode import (decode_messages, message_quarantine, message_readings,
+from telegrid.operators.decode import (decode_messages, explode_readings, message_quarantine, message_readings,
                                        payload_summary, read_records)
 from telegrid.sources import read_messages
 
@@ -119,3 +119,21 @@ def test_message_read_keeps_copies(spark, sf_small):
     m = read_messages(spark, f"{sf_small}/telemetry_messages.parquet")
     assert read_records(m).count() == m.count()
     assert read_records(m).where(F.col("arrival_ms").isNull()).count() == 0
+
+
+def test_only_whole_json_objects_are_accepted(spark):
+    """Bodies made up for the test, each with the reason it is set aside for."""
+    sample = '{"a": {"time": 1, "value": %s}}'
+    cases = [
+        ('{"fields":{}}] junk', "bad_json"), ('{"fields":{}} {"fields":{}}', "bad_json"), ("{'fields': {}}", "bad_json"),
+        ('{"fields": ' + sample % "NaN" + "}", "bad_json"), ('{"fields": "{}"}', "no_fields"),
+        ('{"fields": "{\\"a\\": {\\"time\\": 1, \\"value\\": 1}}"}', "no_fields"), ('{"fields": ' + sample % "1" + "}", None),
+    ]
+    rows = messages(spark, [("t/m/d", text, 0, i, T0) for i, (text, _) in enumerate(cases)])
+    assert {r.offset: r.reason for r in decode_messages(rows).collect()} == {i: reason for i, (_, reason) in enumerate(cases)}
+
+
+def test_object_with_a_repeated_member_stays_json(spark):
+    rows = messages(spark, [("t/m/d", '{"fields": {"a": {"time": 1, "value": {"x": 1, "x": 2}}}}', 0, 1, T0)])
+    reading = explode_readings(decode_messages(rows)).first()
+    assert (reading.value_kind, reading.value_string) == ("json", '{"x":1,"x":2}')
