@@ -128,7 +128,9 @@ def nearest(vectors: DataFrame, query: Column, k: int = 20) -> DataFrame:
     # Of equal vectors, a query can only need the first k besides itself.
     same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id")
     index = clean.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
-    pairs = _blocks(index, INDEX_BLOCK).crossJoin(_blocks(clean.where("asks"), QUERY_BLOCK).toDF("query_ids", "queries"))
+    # As many partitions as blocks, so each but the last few is full.
+    index = index.repartition(1 + (shape.rows if shape else 0) // INDEX_BLOCK)
+    pairs = _blocks(index, INDEX_BLOCK).crossJoin(_blocks(clean.where("asks").coalesce(1 + (shape.rows if shape else 0) // INDEX_BLOCK), QUERY_BLOCK).toDF("query_ids", "queries"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
