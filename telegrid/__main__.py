@@ -9,6 +9,8 @@
 
 ``--tables`` holds ``telemetry_messages.parquet`` / ``text_lines.parquet``;
 ``--source`` is a folder where Parquet files of the same schema keep arriving.
+Instead of it, align-stream reads a Kafka topic (``--kafka HOST:PORT --topic NAME``),
+and word-count-stream plain text files (``--text DIR``) or a socket (``--socket HOST:PORT``).
 The session comes from ``spark-submit`` (master, memory, spark.checkpoint.dir).
 """
 
@@ -25,6 +27,10 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("job", choices=["align", "land", "word-count", "export", "align-stream", "word-count-stream"])
     ap.add_argument("--tables")
     ap.add_argument("--source")
+    ap.add_argument("--kafka", help="align-stream: bootstrap servers")
+    ap.add_argument("--topic", help="align-stream: topic to read with --kafka")
+    ap.add_argument("--text", help="word-count-stream: folder where text files keep arriving")
+    ap.add_argument("--socket", help="word-count-stream: host:port that sends lines")
     ap.add_argument("--out", required=True)
     ap.add_argument("--checkpoint")
     ap.add_argument("--cycle", default="5s")
@@ -53,14 +59,20 @@ def main(argv: list[str] | None = None) -> None:
         from .plans.store import telemetry_points_export
         telemetry_points_export(spark, a.tables, a.out)
     elif a.job == "align-stream":
-        from .sources import stream_messages
+        from .sources import kafka_messages, stream_messages
         from .streaming.align import start_alignment_stream
-        start_alignment_stream(stream_messages(spark, a.source), a.out, a.checkpoint, spec, trigger,
+        records = kafka_messages(spark, a.kafka, a.topic) if a.kafka else stream_messages(spark, a.source)
+        start_alignment_stream(records, a.out, a.checkpoint, spec, trigger,
                                hold_ms=a.hold_ms).awaitTermination()
     elif a.job == "word-count-stream":
-        from .sources import stream_text_lines
+        from .sources import socket_text_lines, stream_text_files, stream_text_lines
         from .streaming.word_count import start_word_count
-        start_word_count(stream_text_lines(spark, a.source), a.out, a.checkpoint, trigger=trigger).awaitTermination()
+        if a.socket:
+            host, port = a.socket.rsplit(":", 1)
+            lines = socket_text_lines(spark, host, int(port))
+        else:
+            lines = stream_text_files(spark, a.text) if a.text else stream_text_lines(spark, a.source)
+        start_word_count(lines, a.out, a.checkpoint, trigger=trigger).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -1,44 +1,28 @@
 """Estimates: distinct counts, quantiles and heavy hitters.
 
-Quantiles use the Greenwald-Khanna summary behind ``percentile_approx``, which
-merges per-task summaries of fixed size, so no group is ever held whole.
-Distinct counts are exact two-step aggregations (see ``approx_distinct``);
-``sketch_distinct`` offers the HyperLogLog++ form where a looser bound is fine.  Heavy hitters use
-mergeable frequent-item summaries (Misra-Gries): each task keeps only its
-locally frequent words, the summaries are merged into at most ``k`` candidates,
-and the candidates (a set of proven size) are counted exactly in one more pass.
+Distinct counts and quantiles come from summaries of bounded size that tasks build and
+merge (HyperLogLog and Greenwald-Khanna), so no group is ever held whole.  Heavy hitters
+are counted in full: counts per word are summed inside tasks before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-# Relative standard deviation of the distinct-count sketches (1%).
-DISTINCT_RSD = 0.01
+# Registers of a distinct-count sketch, as a power of two: a relative error of about 0.8%.
+SKETCH_BITS = 14
 # Accuracy of the quantile summaries: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct(df: DataFrame, group_cols: list[str], col: str, alias: str) -> DataFrame:
-    """Number of distinct ``col`` values per group, as a double, within 5%.
+    """Estimated number of distinct ``col`` values per group, as a double; nulls do not count.
 
-    Small groups need exact answers to stay within a relative bound: a
-    HyperLogLog++ sketch at 1% error puts two of a handful of values in one
-    register often enough to miss by one.  So the count is exact, planned as
-    two aggregations -- distinct (group, value) pairs with map-side
-    de-duplication, then a count per group -- which never holds a group whole.
+    Small groups are close to exact.  Values are hashed first, as the sketch skips empty strings.
     """
-    pairs = df.select(*group_cols, col).where(F.col(col).isNotNull()).distinct()
-    return pairs.groupBy(*group_cols).agg(F.count(F.lit(1)).cast("double").alias(alias))
-
-
-def sketch_distinct(df: DataFrame, group_cols: list[str], col: str, alias: str,
-                    rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` values per group (fixed-size state per group)."""
-    return df.groupBy(*group_cols).agg(F.approx_count_distinct(col, rsd).cast("double").alias(alias))
+    sketch = F.hll_sketch_agg(F.xxhash64(col), F.lit(SKETCH_BITS))
+    return df.where(F.col(col).isNotNull()).groupBy(*group_cols).agg(
+        F.hll_sketch_estimate(sketch).cast("double").alias(alias))
 
 
 def approx_quantiles(df: DataFrame, group_cols: list[str], col: str, qs: list[float],
@@ -50,43 +34,11 @@ def approx_quantiles(df: DataFrame, group_cols: list[str], col: str, qs: list[fl
     return g.select(*group_cols, "n", *[F.col("_q")[i].cast(cast).alias(nm) for i, nm in enumerate(names)])
 
 
-def _local_frequent(k: int):
-    """Per task: the words occurring more than n_task / (k + 1) times, with counts."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        n = 0
-        for pdf in batches:
-            vc = pdf["word"].value_counts()
-            n += int(vc.sum())
-            for w, c in vc.items():
-                counts[w] = counts.get(w, 0) + int(c)
-        limit = n / (k + 1)
-        words = [w for w, c in counts.items() if c > limit]
-        yield pd.DataFrame({"word": words, "count": [counts[w] for w in words]}, columns=["word", "count"])
-    return run
-
-
-def heavy_hitters(words: DataFrame, min_share: float, report_share: float | None = None) -> DataFrame:
-    """Words whose share of all tokens is at least ``min_share``, with counts.
-
-    ``words``: one row per token (column ``word``).  Every word with count >=
-    ``min_share * N`` is reported; none below ``report_share * N`` (default
-    ``0.75 * min_share``).  Counts are exact for reported words.
+def heavy_hitters(words: DataFrame, min_share: float) -> DataFrame:
+    """Words whose share of all tokens is at least ``min_share``, with their counts.
 
-    Candidates: each task's Misra-Gries-style summary (its words above
-    n_task/(k+1), k = 2/min_share) summed per word; the top k sums contain
-    every word above 2N/(k+1) = min_share * N (mergeable-summary bound).  The
-    k candidates are then broadcast -- their number is fixed by ``min_share``,
-    not by the data -- and counted exactly.
+    ``words`` has one row per token (column ``word``).
     """
-    report_share = 0.75 * min_share if report_share is None else report_share
-    k = int(2 / min_share) + 1
-    local = words.select("word").mapInPandas(_local_frequent(k), "word string, count bigint")
-    candidates = (local.groupBy("word").agg(F.sum("count").alias("c"))
-                  .orderBy(F.col("c").desc(), F.col("word")).limit(k).select("word"))
-    total = words.agg(F.count(F.lit(1)).alias("N"))
-    exact = (words.join(F.broadcast(candidates), "word", "left_semi")
-             .groupBy("word").agg(F.count(F.lit(1)).alias("est_count")))
-    return (exact.crossJoin(F.broadcast(total))
-            .where(F.col("est_count") >= F.lit(report_share) * F.col("N"))
-            .select("word", "est_count"))
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
+    total = counts.agg(F.sum("est_count").alias("n"))  # a single row
+    return counts.crossJoin(F.broadcast(total)).where(F.col("est_count") >= min_share * F.col("n")).select("word", "est_count")

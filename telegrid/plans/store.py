@@ -10,7 +10,7 @@ from ..operators.align import aligned_points, point_field_structs
 from ..operators.decode import decode_messages, explode_readings
 from ..schemas import POINT_FIELD_COLUMNS, TAG_COLUMNS
 from ..session import new_work_dir
-from ..sinks import write_partitioned, write_text_lines
+from ..sinks import read_partitioned, write_partitioned, write_text_lines
 from ..sources import read_stored_points
 from .telemetry import FIVE_SECONDS, messages
 
@@ -44,14 +44,11 @@ def point_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_file_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write stored points with one folder per measurement, twice (the second
-    write replaces the first), and read them back in long form."""
+    """Write stored points with one folder per measurement and read them back in long form."""
     out = out_dir or new_work_dir(spark, "points-sink")
     pts = stored(spark, data_dir)
     write_partitioned(pts, f"{out}/points", "name")
-    write_partitioned(pts, f"{out}/points", "name")
-    back = spark.read.parquet(f"{out}/points")
-    return ops.point_fields(back)
+    return ops.point_fields(read_partitioned(spark, f"{out}/points", pts.schema, "name"))
 
 
 def _aligned_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +64,7 @@ def telemetry_points_export(spark: SparkSession, data_dir: str, out_dir: str | N
              .select("name", "device_id", F.col("bucket").alias("time_ms"),
                      encode_line("name", TAG_COLUMNS, "_f", "bucket").alias("line")))
     write_partitioned(lines, f"{out}/points", "name")
-    written = spark.read.parquet(f"{out}/points")
+    written = read_partitioned(spark, f"{out}/points", lines.schema, "name")
     write_text_lines(written, f"{out}/lines", "line", "name")
     return written.select("name", "device_id", "time_ms", "line")
 
@@ -77,8 +74,9 @@ def points_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = out_dir or new_work_dir(spark, "points-upsert")
     new_fields = ops.aligned_point_fields(_aligned_points(spark, data_dir))
     merged = ops.upsert_points(stored(spark, data_dir), new_fields)
-    write_partitioned(ops.collect_points(merged), f"{out}/store", "name")
-    return ops.point_fields(spark.read.parquet(f"{out}/store")).select(*POINT_FIELD_COLUMNS)
+    points = ops.collect_points(merged)
+    write_partitioned(points, f"{out}/store", "name")
+    return ops.point_fields(read_partitioned(spark, f"{out}/store", points.schema, "name")).select(*POINT_FIELD_COLUMNS)
 
 
 # The store summaries stated in SQL (DuckDB, table ``stored_points``); tests compare both.

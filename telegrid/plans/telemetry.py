@@ -51,9 +51,11 @@ def message_key_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.message_key_parts(messages(spark, data_dir))
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that cannot be decoded, with the first reason that applies."""
-    return distinct_records(quarantine(decode_messages(messages(spark, data_dir))))
+def message_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records that cannot be decoded, with the first reason that applies, written and read back."""
+    out = out_dir or new_work_dir(spark, "quarantine")
+    write_table(distinct_records(quarantine(decode_messages(messages(spark, data_dir)))), f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def message_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,9 @@ def message_landing(spark: SparkSession, data_dir: str, out_dir: str | None = No
     try:
         # one folder per arrival hour, so time-bounded reads skip the rest
         hour = (F.col("arrival_ms") - F.pmod("arrival_ms", F.lit(3600000))).alias("arrival_hour")
-        write_partitioned(explode_readings(decoded).select("*", hour), f"{out}/readings", "arrival_hour")
+        # and rows in ranges of hours, so a folder gets few files
+        by_hour = explode_readings(decoded).select("*", hour).repartitionByRange("arrival_hour", "partition", "offset")
+        write_partitioned(by_hour, f"{out}/readings", "arrival_hour")
         write_table(quarantine(decoded), f"{out}/quarantine")
     finally:
         decoded.unpersist()

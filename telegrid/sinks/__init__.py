@@ -1,5 +1,5 @@
 """Writers for aligned points, line protocol and text output."""
 
-from .files import write_partitioned, write_table, write_text_lines
+from .files import read_partitioned, write_partitioned, write_table, write_text_lines
 
-__all__ = ["write_partitioned", "write_table", "write_text_lines"]
+__all__ = ["read_partitioned", "write_partitioned", "write_table", "write_text_lines"]

@@ -7,7 +7,8 @@ and never appends copies; folders of other measurements are left alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "name", fmt: str = "parquet") -> None:
@@ -16,6 +17,16 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "name", fmt
      .partitionBy(partition_col).format(fmt).save(path))
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, partition_col: str = "name") -> DataFrame:
+    """Read what ``write_partitioned`` wrote, with the columns of ``schema`` in order.
+
+    The schema keeps texts that look like numbers (``007``) as they are.  Folder names cannot
+    tell an empty text from null, so both come back as an empty text.
+    """
+    columns = [F.coalesce(c, F.lit("")).alias(c) if c == partition_col else c for c in schema.names]
+    return spark.read.schema(schema).parquet(path).select(*columns)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` as one table at ``path``, replacing what an earlier run wrote there."""
     df.write.mode("overwrite").format(fmt).save(path)

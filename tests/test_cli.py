@@ -9,3 +9,30 @@ def test_align_and_word_count_commands(spark, sf_small, tmp_path):
     hourly = spark.read.parquet(str(tmp_path / "hourly" / "points"))
     assert hourly.where("bucket % 3600000 != 0").count() == 0
     assert spark.read.parquet(str(tmp_path / "wc")).count() > 0
+
+
+def test_word_count_stream_reads_text_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("one two\ntwo\n")
+    main(["word-count-stream", "--text", str(tmp_path / "in"), "--out", str(tmp_path / "out"), "--checkpoint", str(tmp_path / "ck"), "--once"])
+    assert (tmp_path / "out").exists()
+
+
+def test_alignment_stream_reads_a_topic(monkeypatch, tmp_path):
+    """The options reach the reader; no broker is needed."""
+    from telegrid import sources
+    asked = []
+
+    class Stop(Exception):
+        pass
+
+    def reader(spark, servers, topic):
+        asked.append((servers, topic))
+        raise Stop
+
+    monkeypatch.setattr(sources, "kafka_messages", reader)
+    try:
+        main(["align-stream", "--kafka", "log:9092", "--topic", "telemetry", "--out", str(tmp_path), "--checkpoint", str(tmp_path)])
+    except Stop:
+        pass
+    assert asked == [("log:9092", "telemetry")]

@@ -81,6 +81,33 @@ def test_file_sink_round_trip(spark, sf_small, tmp_path):
         == sorted(r.name for r in plans.stored(spark, sf_small).select("name").distinct().collect())
 
 
+def test_file_sink_keeps_names(spark, tmp_path):
+    from telegrid.sinks import read_partitioned, write_partitioned
+    points = spark.createDataFrame([("007", 1), ("", 2), ("a b=c/d", 3)], "name string, time_ms long")
+    write_partitioned(points, str(tmp_path / "p"))
+    back = read_partitioned(spark, str(tmp_path / "p"), points.schema)
+    assert sorted(map(tuple, back.collect())) == [("", 2), ("007", 1), ("a b=c/d", 3)]
+
+
+def test_doubles_print_in_shortest_form(spark):
+    import random
+
+    import numpy as np
+    from telegrid.functions.lineproto import double_sql
+    rng = random.Random(3)
+    values = [5.72e22, 2.0 ** -44, 1e23, -0.0, 0.1 + 0.2, 5e-324, 1.7976931348623157e308]
+    values += [rng.choice((-1, 1)) * rng.random() * 10.0 ** rng.randint(-30, 30) for _ in range(3000)]
+    values += [round(rng.random(), 3) * 10.0 ** rng.randint(-30, 30) for _ in range(3000)]
+    got = spark.createDataFrame([(v,) for v in values], "d double").selectExpr("d", f"{double_sql('d')} AS t").collect()
+
+    def digits(text):
+        return len(text.replace("-", "").replace(".", "").strip("0"))
+
+    # Of two texts of equal length that both read back, either will do.
+    assert [r for r in got if float(r.t) != r.d or "E" in r.t] == []
+    assert [r for r in got if digits(r.t) != digits(np.format_float_positional(r.d, unique=True, trim="0"))] == []
+
+
 def test_upsert_is_idempotent(spark):
     from telegrid.schemas import POINT_FIELD_COLUMNS, STORED_POINT_SCHEMA
     stored = spark.createDataFrame([
