@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from telegrid.llm.components import connected_components
 from telegrid.llm.wordhash import mix, shingle_sets
@@ -37,6 +37,8 @@ PERCENT = 75
 COMMON = 1 << 20
 # Most texts of one side of a pair of blocks into which a large tile is cut.
 SIDE = 1024
+# Tiles that each text is known by, so that a pair of several tiles is reported in few of them.
+KNOWN = 16
 _BLOCK_DOCS, _BLOCK_SHINGLES = 8192, 4_000_000
 
 
@@ -155,6 +157,10 @@ def _within(members: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
     bits = [np.frombuffer(b, np.uint64) for b in members.column("bits").to_pylist()]
     length = np.array([len(b) for b in bits])
     two = members.column("lo")[0].as_py() != members.column("hi")[0].as_py()
+    tile = members.column("shingle")[0].as_py()
+    earlier = np.full((len(bits), KNOWN), tile)
+    for row, known in zip(earlier, members.column("known").to_pylist()):
+        row[:len(known)] = known
     for words in np.unique(length):
         # Every longer bitmap is folded to this length and held against those of this length.
         at = np.flatnonzero((length == words) | (length == 2 * words))
@@ -170,7 +176,9 @@ def _within(members: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
             if len(near):
                 y, n = folded[near], size[at[near]]
                 most = np.minimum(size[i] - np.bitwise_count(x & ~y).sum(1, dtype=np.int64), n - np.bitwise_count(y & ~x).sum(1, dtype=np.int64))
-                for j in at[near[most * (100 + percent) >= percent * (size[i] + n)]]:
+                allowed = at[near[most * (100 + percent) >= percent * (size[i] + n)]]
+                # An earlier tile that holds both texts reports the pair.
+                for j in allowed[~np.isin(earlier[allowed], earlier[i][earlier[i] < tile]).any(1)]:
                     yield i, j
 
 
@@ -178,15 +186,19 @@ def _plausible_within(tiles: DataFrame, classes: DataFrame, percent: int) -> Dat
     """Like _plausible, for all pairs of a tile that are in different components.
 
     A tile of more than SIDE texts is cut into blocks, and each two blocks meet in a task of
-    their own.  Only pairs that the bitmaps allow leave the task.
+    their own.  Only pairs that the bitmaps allow leave the task, and only
+    from the first tile they share, as far as the KNOWN first tiles of either text tell.
     """
+    order = Window.partitionBy("key").orderBy("shingle")
+    known = tiles.select("key", "shingle", F.row_number().over(order).alias("at")).where(F.col("at") <= KNOWN).groupBy("key").agg(
+        F.collect_list("shingle").alias("known"))
     sides = tiles.groupBy("shingle").agg(F.ceil(F.count("*") / SIDE).cast("int").alias("sides"))
     dealt = (tiles.join(sides, "shingle")
              .withColumn("side", F.pmod(F.xxhash64("key"), "sides").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
-             .join(classes, "key")
+             .join(classes.join(known, "key"), "key")
              .select("shingle", F.least("side", "other").alias("lo"), F.greatest("side", "other").alias("hi"),
-                     "side", "key", "root", "doc", "n_shingles", "bits"))
+                     "side", "key", "root", "doc", "n_shingles", "bits", "known"))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(table: pa.Table, cuts: np.ndarray) -> pa.RecordBatch:
