@@ -130,15 +130,21 @@ def train(texts: Iterable[str], toxic: Iterable[int], seed: int = 1) -> Toxicity
         share = np.where(side > 0, marked[1][chosen] / marked[1].sum(), marked[0][chosen] / marked[0].sum())
         # Landmarks: half from either side, the words marked most often first.
         marks = np.unique(np.concatenate([np.lexsort((rng.random(len(vocabulary)), -marked[k]))[:LANDMARKS // 2] for k in held]))
-        table = np.zeros((len(marks), WEIGHTS), np.float32)
-        for row, w in enumerate(marks):
-            np.add.at(table[row], feature[bounds[w]:bounds[w + 1]], weight[bounds[w]:bounds[w + 1]])
+        # Columns are the subsequences that landmarks hold; any other has the empty last one.
+        held_at = [slice(bounds[w], bounds[w + 1]) for w in marks]
+        used = np.unique(np.concatenate([feature[at] for at in held_at]))
+        column = np.full(WEIGHTS, len(used), np.int32)
+        column[used] = np.arange(len(used))
+        table = np.zeros((len(marks), len(used) + 1), np.float32)
+        for row, at in enumerate(held_at):
+            np.add.at(table[row], column[feature[at]], weight[at])
         columns = np.ascontiguousarray(table.T)
-        kernel = np.stack([weight[a:b] @ columns[feature[a:b]] for a, b in zip(bounds[chosen], bounds[chosen + 1])])
+        kernel = np.stack([weight[a:b] @ columns[column[feature[a:b]]] for a, b in zip(bounds[chosen], bounds[chosen + 1])])
         values, vectors = np.linalg.eigh(table @ columns + 1e-3 * np.eye(len(marks)))
         root = vectors / np.sqrt(np.maximum(values, 1e-6)) @ vectors.T
         machine = _svm(np.column_stack([kernel @ root, np.ones(len(chosen))]), side, share)
-        weights = (root @ machine[:-1]) @ table
+        weights = np.zeros(WEIGHTS)
+        weights[used] = ((root @ machine[:-1]) @ table)[:-1]
 
     scores = np.bincount(whose, weight * weights[feature], len(vocabulary))
     s = np.array([suspicion(scores[d]) if len(d) else -1.0 for d in docs])
@@ -165,7 +171,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> ToxicityM
     known = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(
         learn & F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
     parts = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(n) for k, n in ((1, SAMPLE), (0, 2 * SAMPLE))]
-    rows = sorted(parts[0].union(parts[1]).toLocalIterator(), key=lambda r: (hash_order(r.doc_id), r.text))
+    # Training looks at distinct words only, so long texts reach it without their repeats.
+    words = F.array_join(F.array_distinct(F.split("text", r"\s+")), " ").alias("text")
+    rows = sorted(parts[0].union(parts[1]).select("doc_id", words, "toxic").toLocalIterator(), key=lambda r: (hash_order(r.doc_id), r.text))
     return train([r.text for r in rows], [r.toxic for r in rows])
 
 
