@@ -194,7 +194,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             found = []
             for text in batch.column(1):
                 tokens = set((text.as_py() or "").split())
-                new = list(tokens - known.keys())
+                new = [t for t in tokens if t not in known]
                 words = [letters(t) for t in new]
                 real = [i for i, w in enumerate(words) if w]
                 known.update(dict.fromkeys(new))
