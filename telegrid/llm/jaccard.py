@@ -270,9 +270,9 @@ def jaccard_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = written(_signatures(docs, width, percent), "jaccard-signatures")
     named = signed.where("doc_id is not null and key is not null")
-    classes = written(named.where("bits is not null").groupBy("key").agg(
-        F.min_by(F.struct("doc_id", "n_shingles", "bits"), "doc_id").alias("x")).select(
-        "key", F.col("x.doc_id").alias("doc"), "x.n_shingles", "x.bits"), "jaccard-classes")
+    # The smallest doc_id may be that of a row without a bitmap; equal sets have equal bitmaps.
+    classes = written(named.groupBy("key").agg(
+        F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bits", ignorenulls=True).alias("bits")), "jaccard-classes")
 
     heads = named.where("head is not null").select("key", F.explode("head").alias("shingle"))
     shared = heads.groupBy("shingle").agg(F.min("key").alias("x"), F.max("key").alias("y")).where("x < y").select("shingle")

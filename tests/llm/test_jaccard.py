@@ -68,6 +68,14 @@ def test_odd_rows(spark):
     assert jaccard_components(df.limit(0)).count() == 0
 
 
+def test_copies_in_any_order(spark):
+    """The smallest doc_id names a group wherever its row stands among the copies."""
+    copy, near = "a b c d e f g h i j k l", "a b c d e f g h i j k l m"
+    rows = [(298, copy), (3, copy), (691, copy), (40, "other words"), (7, near), (2, near), (39, "other words")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert result(jaccard_components(df)) == brute_force(rows)
+
+
 def test_large_group_of_near_copies(spark):
     """Every text shares most shingles with every other; one outsider links with a single member."""
     base = [f"w{i}" for i in range(80)]
