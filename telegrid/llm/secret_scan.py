@@ -23,16 +23,21 @@ KINDS = (
 )
 CANDIDATE = ("entropy", r"([A-Za-z0-9+/_=-]{20,})", 20)
 
+_ALNUM = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Characters of a class, window length, least entropy of a window in bits.
 CLASSES = (
     ("0123456789ABCDEF", 24, 3.0),
-    ("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", 20, 3.7),
+    (_ALNUM, 20, 3.7),
+    (_ALNUM + "+/=", 20, 3.8),  # base64
+    (_ALNUM + "_=-", 20, 3.8),  # URL-safe base64
 )
 # Strings that only look random: UUIDs, numbers, words and numbers joined by signs, placeholders.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[0-9_=+/-]+$",
     r"^[/_=+-]*([A-Za-z]+|[0-9]{1,4})([/_=+-]+([A-Za-z]+|[0-9]{1,4}))*[/_=+-]*$",
+    # Words that may end in a number, as in paths and names; each is shorter than any window.
+    r"^[/_=+-]*([A-Z]?[a-z]{1,14}[0-9]{0,4}|[A-Z]{1,15}[0-9]{0,4}|[0-9]{1,4})([/_=+-]+([A-Z]?[a-z]{1,14}[0-9]{0,4}|[A-Z]{1,15}[0-9]{0,4}|[0-9]{1,4}))*[/_=+-]*$",
     r"(?i)(example|sample|placeholder|changeme|xxxx)",
 )
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
