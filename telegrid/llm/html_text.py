@@ -22,6 +22,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # Their content is never shown, and is no markup for the first three.
 RAW = set("script style textarea title".split())
 HIDDEN = set("head script style template noscript title datalist object iframe svg math audio video canvas".split())
+# A head ends at the first other start tag, or at text.
+IN_HEAD = set("base head link meta noframes noscript script style template title".split())
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
                 h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table ul""".split())
 SPACED = set("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul menu".split())
@@ -104,7 +106,13 @@ class _Page:
     def within(self, tag: str) -> _Element | None:
         return self.open[i] if (i := self.find({tag}, set())) else None
 
+    def leave_head(self) -> None:
+        while self.open[-1].tag == "head":
+            self.close(len(self.open) - 1)
+
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in CLOSES:
             self.close(self.find(*CLOSES[tag]))
         if tag in BLOCKS:
@@ -171,8 +179,11 @@ def page_text(source: str | None) -> str:
             else:
                 page.start(tag, token[3])
                 raw = tag if tag in RAW else ""
-        elif (text[0] != "<" or text == "<") and not page.open[-1].hidden:
-            page.lines.add(html.unescape(text), kept=page.within("pre") is not None)
+        elif text[0] != "<" or text == "<":
+            if text.strip(" \t\r\n\f"):
+                page.leave_head()
+            if not page.open[-1].hidden:
+                page.lines.add(html.unescape(text), kept=page.within("pre") is not None)
     page.close(1)
     return page.lines.text()
 

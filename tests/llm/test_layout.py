@@ -92,6 +92,7 @@ def test_patterns_hold_the_demand():
     ("<table><tr><th>name<th>n<tr><td>a long one<td>1</table>", "name        n\na long one  1"),
     ("<div hidden>no</div><p style='Display: none'>no</p><span title='>'>yes</span>", "yes"),
     ("<pre>a\n  b</pre>", "a\n  b"), ("<b>bold</b>ly  done<!-- no -->", "boldly done"), ("</p></div>text<", "text<"),
+    ("<html><head><title>T</title><p>Hello", "Hello"), ("<head>\n<meta charset=utf-8><style>p {}</style>\nHello <b>you</b>", "Hello you"),
 ])
 def test_page_text(source, text):
     assert page_text(source) == text
