@@ -19,9 +19,14 @@ _STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Their content is never shown, and is no markup for the first three.
+# Their content is no markup; only that of a textarea is shown.
 RAW = set("script style textarea title".split())
-HIDDEN = set("head script style template noscript title datalist object iframe svg math audio video canvas".split())
+HIDDEN = set("head script style template noscript title datalist object iframe audio video canvas".split())
+# Roots of diagrams and formulas, what is not drawn in them, and elements that hold HTML again.
+DRAWN = {"svg", "math"}
+NOT_DRAWN = set("annotation annotation-xml clippath defs desc marker metadata mphantom pattern symbol title".split())
+HTML_INSIDE = set("foreignobject mi mn mo ms mtext".split())
+_PLACED = re.compile(r"(?:^|\s)(?:x|y|dy)\s*=", re.I)
 # A head ends at the first other start tag, or at text.
 IN_HEAD = set("base head link meta noframes noscript script style template title".split())
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
@@ -73,21 +78,24 @@ def _aligned(rows: list[list[str]]) -> str:
 
 
 class _Element:
-    __slots__ = ("tag", "hidden", "outer", "rows", "count")
+    __slots__ = ("tag", "hidden", "drawn", "apart", "outer", "rows", "count")
 
-    def __init__(self, tag: str, hidden: bool):
+    def __init__(self, tag: str, hidden: bool, drawn: bool = False, apart: bool = False):
         self.tag, self.hidden = tag, hidden
+        self.drawn, self.apart = drawn, apart  # part of a diagram or formula; stands away from its neighbours
         self.outer: _Lines | None = None  # lines that go on after a table or cell
         self.rows: list[list[str]] = []
         self.count = 0
 
 
-def _is_hidden(tag: str, attributes: str) -> bool:
-    if tag in HIDDEN:
+def _is_hidden(tag: str, attributes: str, drawn: bool) -> bool:
+    if tag in HIDDEN or drawn and tag in NOT_DRAWN:
         return True
     if "hidden" not in (low := attributes.lower()) and "none" not in low:
         return False
     found = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)}
+    if drawn and (found.get("display") == "none" or found.get("visibility") == "hidden"):
+        return True
     return "hidden" in found or bool(_STYLE.search(found.get("style", ""))) or (tag == "input" and found.get("type", "").lower() == "hidden")
 
 
@@ -117,8 +125,12 @@ class _Page:
             self.close(self.find(*CLOSES[tag]))
         if tag in BLOCKS:
             self.close(self.find({"p"}, SCOPE))
-        e = _Element(tag, self.open[-1].hidden or _is_hidden(tag, attributes))
+        around = self.open[-1]
+        drawn = tag in DRAWN or around.drawn and around.tag not in HTML_INSIDE
+        apart = drawn and (tag in ("text", "mtd") or around.tag == "mfrac" or tag == "tspan" and bool(_PLACED.search(attributes)))
+        e = _Element(tag, around.hidden or _is_hidden(tag, attributes, drawn), drawn, apart)
         if not e.hidden:
+            self.lines.space |= apart
             if tag == "br":
                 self.lines.breaks, self.lines.space = self.lines.breaks + 1, False
             elif tag in BLOCKS:
@@ -133,15 +145,23 @@ class _Page:
                 table.rows.append([])
             elif tag in ("table", "td", "th", "caption"):
                 e.outer, self.lines = self.lines, _Lines()
-        if tag not in VOID:
+        if tag not in VOID and not (drawn and attributes.endswith("/")):
             self.open.append(e)
 
+    def field(self, text: str) -> None:
+        """The content of a textarea, on lines of its own."""
+        if text.strip() and not self.open[-1].hidden:
+            self.lines.block(1)
+            self.lines.add(html.unescape(text.strip("\r\n")), kept=True)
+            self.lines.block(1)
+
     def close(self, at: int) -> None:
         """Closes the open elements from ``at`` on; 0 closes none."""
         while at and len(self.open) > at:
             e = self.open.pop()
             if e.hidden:
                 continue
+            self.lines.space |= e.apart
             if e.outer:
                 text, self.lines = self.lines.text(), e.outer
                 table = self.within("table")
@@ -168,7 +188,10 @@ def page_text(source: str | None) -> str:
     while at < len(source):
         if raw:  # up to its end tag, all is content
             end = re.compile(rf"</{re.escape(raw)}[\s/>]", re.I).search(source, at)
-            at, raw = (end.start() if end else len(source)), ""
+            stop = end.start() if end else len(source)
+            if raw == "textarea":
+                page.field(source[at:stop])
+            at, raw = stop, ""
             continue
         token = _TOKEN.match(source, at)
         at, text = token.end(), token[0]
@@ -178,7 +201,7 @@ def page_text(source: str | None) -> str:
                 page.close(page.find({tag}, set() if tag in ("table", "body", "html") else {"table"} - {tag}))
             else:
                 page.start(tag, token[3])
-                raw = tag if tag in RAW else ""
+                raw = tag if tag in RAW and page.open[-1].tag == tag else ""
         elif text[0] != "<" or text == "<":
             if text.strip(" \t\r\n\f"):
                 page.leave_head()

@@ -93,6 +93,9 @@ def test_patterns_hold_the_demand():
     ("<div hidden>no</div><p style='Display: none'>no</p><span title='>'>yes</span>", "yes"),
     ("<pre>a\n  b</pre>", "a\n  b"), ("<b>bold</b>ly  done<!-- no -->", "boldly done"), ("</p></div>text<", "text<"),
     ("<html><head><title>T</title><p>Hello", "Hello"), ("<head>\n<meta charset=utf-8><style>p {}</style>\nHello <b>you</b>", "Hello you"),
+    ("so <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>\\frac</annotation></semantics></math>.", "so x= 1 2 ."),
+    ("<p>see <svg><title>t</title><defs><text>no</text></defs><defs/><path d='M0'/><text>in</text><text fill=none>out</text><text display=none>no</text></svg> here", "see in out here"),
+    ("Note <textarea>a &lt; b\n <i>c</textarea> end<textarea hidden>no</textarea>", "Note\na < b\n <i>c\nend"),
 ])
 def test_page_text(source, text):
     assert page_text(source) == text
