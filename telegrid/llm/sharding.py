@@ -12,7 +12,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from telegrid.session import written
+from telegrid.session import new_work_dir, written
+from telegrid.sinks.files import read_partitioned, write_partitioned
 
 LIMIT = 32 << 20
 KEY_BITS, BITS = 40, 62
@@ -66,7 +67,19 @@ def shard_rows(table: DataFrame, key: str, size: Column, limit: int = LIMIT) ->
         start, stop = stop + 1, min(BITS, stop + 8)
 
 
-def document_shards(spark, sf_dir: str) -> DataFrame:
-    """The shard of each document of the folder, by the bytes of its text."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", F.octet_length("text").cast("long").alias("bytes"))
-    return shard_rows(docs, "doc_id", F.col("bytes"))
+def write_shards(table: DataFrame, key: str, size: Column, path: str, limit: int = LIMIT) -> DataFrame:
+    """Writes whole rows to ``path``, a folder for each shard, and returns them as read from there.
+
+    See ``shard_rows`` for the rest.
+    """
+    placed = shard_rows(table, key, size, limit)
+    # All rows of a shard meet in one task, so it is one file.
+    write_partitioned(placed.repartition("shard"), path, "shard")
+    return read_partitioned(table.sparkSession, path, placed.schema, "shard")
+
+
+def document_shards(spark, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the documents of the folder by shard; returns the shard of each, by the bytes of its text."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    shards = write_shards(docs, "doc_id", F.octet_length("text"), out_dir or new_work_dir(spark, "shards"))
+    return shards.select("doc_id", F.octet_length("text").cast("long").alias("bytes"), "shard", "shard_bytes")

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from telegrid.llm.html_text import extract_texts, page_text
 from telegrid.llm.neighbours import nearest, nearest_vectors
 from telegrid.llm.packing import cutting_patterns, document_pieces, pack_documents
-from telegrid.llm.sharding import shard_rows
+from telegrid.llm.sharding import document_shards, shard_rows, write_shards
 
 
 def check_shards(rows, limit):
@@ -39,6 +39,18 @@ def test_shards_fit_and_split_only_when_full(spark):
     assert shard_rows(table.limit(0), "doc_id", F.col("bytes")).count() == 0
 
 
+def test_whole_documents_are_written_by_shard(spark, data_root, tmp_path):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    rows = document_shards(spark, f"{data_root}/sf0.001", f"{tmp_path}/one").collect()
+    assert len(rows) == docs.count() and {r.shard for r in rows} == {""}
+    assert spark.read.parquet(f"{tmp_path}/one").select(docs.columns).exceptAll(docs).isEmpty()
+    size = F.octet_length("text")
+    shards = write_shards(docs, "doc_id", size, f"{tmp_path}/many", 50_000)
+    check_shards(shards.withColumn("bytes", size).collect(), 50_000)
+    assert docs.exceptAll(shards.select(docs.columns)).isEmpty()
+    assert len(os.listdir(f"{tmp_path}/many")) > 2
+
+
 def check_pieces(rows, texts):
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     docs, sequences = {}, {}
