@@ -3,8 +3,8 @@
 Every run of three words of a text is looked up among those of the license templates.  A
 hit at word p of the text and word t of a template votes for the diagonal p - t.  A phrase
 that stands in a text gathers all its votes on one diagonal; a notice with words added or
-left out gathers them on neighbouring ones, which are merged.  A span counts when enough
-of its template has voted.
+left out gathers them on neighbouring ones, which are merged.  A merged span is verified:
+it counts when enough different runs of its template stand in the text, in their order.
 """
 
 from __future__ import annotations
@@ -39,6 +39,24 @@ def _grams(words: Column) -> Column:
         i <= F.size(words) - GRAM, F.xxhash64(w, *[F.get(words, i + k) for k in range(1, GRAM)])))
 
 
+def _in_order(diagonals: Column, runs: Column) -> Column:
+    """The most runs of a template that stand in a span in the template's order, each once.
+
+    ``diagonals`` is an array of (diagonal, places), with a bit for each template place hit.
+    """
+    hits = F.array_sort(F.flatten(F.transform(diagonals, lambda d: F.transform(
+        F.filter(F.sequence(F.lit(0), runs - 1), lambda at: F.getbit(d["places"], at) == 1),
+        # Of hits at one word of the text, later template places go first, so only one counts.
+        lambda at: F.struct((d["diagonal"] + at).alias("word"), (-at).alias("back"))))))
+
+    def step(most: Column, hit: Column) -> Column:
+        """``most`` holds, for each template place, the longest order that ends there."""
+        return F.transform(most, lambda n, at: F.when(
+            at == -hit["back"], F.greatest(n, F.coalesce(F.array_max(F.slice(most, F.lit(1), at)), F.lit(0)) + 1)).otherwise(n))
+
+    return F.aggregate(hits, F.array_repeat(F.lit(0), runs), step, F.array_max)
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licenses named or quoted in each text.
 
@@ -61,14 +79,19 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     runs = texts.select("doc_id", "row", F.size("words").cast("long").alias("n_words"),
                         F.posexplode(F.concat(F.array(F.lit(0).cast("long")), _grams(F.col("words")))).alias("place", "gram"))
     votes = runs.join(F.broadcast(templates), "gram").groupBy(
-        "row", "doc_id", "n_words", "template", "label", "phrase", "runs", (F.col("place") - 1 - F.col("at")).alias("diagonal")).agg(F.count("*").alias("votes"))
+        "row", "doc_id", "n_words", "template", "label", "phrase", "runs", (F.col("place") - 1 - F.col("at")).alias("diagonal")).agg(
+        F.bit_or(F.expr("shiftleft(1L, at)")).alias("places"))
 
     # Neighbouring diagonals of a notice merge; those of a phrase stay apart.
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("phrase") | (F.col("diagonal") - F.coalesce(F.lag("diagonal").over(order), F.lit(-1 << 30)) > DRIFT)
     spans = (votes.withColumn("span", F.sum(apart.cast("int")).over(order))
              .groupBy("row", "doc_id", "n_words", "template", "label", "phrase", "runs", "span")
-             .agg(F.min("diagonal").alias("start"), F.least(F.lit(1.0), F.sum("votes") / F.first("runs")).alias("share")))
+             .agg(F.min("diagonal").alias("start"), F.bit_count(F.bit_or("places")).alias("different"),
+                  F.collect_list(F.when(~F.col("phrase") & (F.col("template") >= 0), F.struct("diagonal", "places"))).alias("diagonals"))
+             # A phrase has a single diagonal, where places are in order; too few places need no closer look.
+             .withColumn("share", F.when(F.col("phrase") | (F.col("different") < SHARE * F.col("runs")), F.col("different"))
+                         .otherwise(_in_order(F.col("diagonals"), F.col("runs"))) / F.col("runs")))
     base = F.col("phrase") & (F.col("share") == 1.0)
     found = base | (~F.col("phrase") & (F.col("template") >= 0) & (F.col("share") >= SHARE))
 
