@@ -3,7 +3,7 @@
 A hash table cuts the values of a few random (Gaussian, so 2-stable) projections into
 steps; vectors that agree on all steps share a bucket.  A query visits the buckets around
 its own in the order of their estimated chance of holding a neighbour, until these chances
-add up to ``success``.  Candidates of all tables are merged and ranked by their exact inner
+add up to ``SUCCESS`` and it has enough candidates.  Candidates of all tables are merged and ranked by their exact inner
 product.
 
 Largest inner product becomes smallest distance by one more component that gives every
@@ -59,9 +59,10 @@ class _Table:
         self.codes, bucket, count = np.unique(steps, axis=0, return_inverse=True, return_counts=True)
         self.members = np.split(np.argsort(bucket, kind="stable"), np.cumsum(count)[:-1])
 
-    def visits(self, queries: np.ndarray) -> np.ndarray:
+    def visits(self, queries: np.ndarray, least: int) -> np.ndarray:
         """Queries by buckets: whether a unit query visits a bucket.  Buckets go by falling
-        chance that a neighbour of the query, scattered around it, has fallen into them."""
+        chance that a neighbour of the query, scattered around it, has fallen into them, and
+        hold at least ``least`` vectors together, or all."""
         low = int(self.codes.min())
         edges = np.arange(low, self.codes.max() + 2)[:, None] * STEP - self.shift
         z = (edges - NEAR * (queries @ self.lines)[:, None]) / np.sqrt(1 - NEAR ** 2)
@@ -72,6 +73,9 @@ class _Table:
         order = np.argsort(-chance, axis=1, kind="stable")
         total = np.cumsum(np.take_along_axis(chance, order, 1), axis=1)
         needed = total - np.take_along_axis(chance, order, 1) < SUCCESS * total[:, -1:]
+        # No bucket is empty, so the first ``least`` buckets hold enough.
+        held = np.array([len(m) for m in self.members])[order[:, :least]]
+        needed[:, :least] |= np.cumsum(held, axis=1) - held < least
         out = np.zeros(chance.shape, bool)
         np.put_along_axis(out, order, needed, 1)
         return out
@@ -94,7 +98,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     score = np.full((len(queries), len(ids)), -np.inf)
     for seed in range(TABLES):
         table = _Table(points, seed)
-        for visitors, members in zip(table.visits(probes).T, table.members):
+        for visitors, members in zip(table.visits(probes, k + 1).T, table.members):
             at = np.flatnonzero(visitors)
             score[np.ix_(at, members)] = queries[at] @ vectors[members].T
     score[query_ids[:, None] == ids] = -np.inf

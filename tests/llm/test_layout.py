@@ -139,6 +139,13 @@ def test_recall_of_nearest_vectors(spark, data_root):
     assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in want]) > 0.9
 
 
+def test_small_tables_give_all_candidates(spark):
+    vectors = np.random.default_rng(5).standard_normal((10, 16))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = nearest(df, F.lit(True)).collect()
+    assert {(r.query_id, r.vec_id) for r in rows} == {(i, j) for i in range(10) for j in range(10) if i != j} and len(rows) == 90
+
+
 def test_odd_vectors(spark):
     rows = [(i, [1.0, 0.0]) for i in range(0, 60)] + [(100, [2.0, 1.0]), (101, None), (102, [0.0, 0.0]), (103, [1.0, None]), (104, [float("nan"), 1.0]), (105, [1.0]), (None, [1.0, 1.0])]
     df = spark.createDataFrame([(*r, 1.0) for r in rows], "vec_id long, embedding array<float>, score double")
