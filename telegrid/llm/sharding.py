@@ -3,14 +3,15 @@
 A directory maps the first bits of a row's hash to a shard.  It starts as one shard; only
 a shard over its byte limit splits, on one more bit, until every shard fits.  The hash is
 that of the key for 40 bits and then one of the row, so rows that share a key part too when
-the key alone exceeds the limit.
+the key alone exceeds the limit.  Rows that all bits leave together over the limit are numbered,
+and each is a shard of its own.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from telegrid.session import new_work_dir, written
 from telegrid.sinks.files import read_partitioned, write_partitioned
@@ -61,8 +62,14 @@ def shard_rows(table: DataFrame, key: str, size: Column, limit: int = LIMIT) ->
         placed = todo_rows.join(found.where("depth is not null"), "fine").select("row", name.alias("shard"), "shard_bytes")
         done = done.unionByName(placed) if done else placed
         over = found.where("depth is null").select("fine")
-        if stop == BITS or over.isEmpty():
+        if over.isEmpty():
             return done.select("row.*", "shard", "shard_bytes")
+        if stop == BITS:
+            same = Window.partitionBy("code")
+            alone = todo_rows.join(over, "fine", "left_semi").select(
+                "row", "code", "bytes", (F.row_number().over(same.orderBy("bytes")) - 1).alias("at"), (F.count("*").over(same) - 1).alias("last"))
+            name = F.expr(f"concat(lpad(bin(code), {BITS}, '0'), lpad(bin(at), length(bin(last)), '0'))")
+            return done.unionByName(alone.select("row", name.alias("shard"), F.col("bytes").alias("shard_bytes"))).select("row.*", "shard", "shard_bytes")
         todo = written(todo_rows.join(over, "fine", "left_semi").drop("fine"), "shard-rows")
         start, stop = stop + 1, min(BITS, stop + 8)
 

@@ -39,6 +39,13 @@ def test_shards_fit_and_split_only_when_full(spark):
     assert shard_rows(table.limit(0), "doc_id", F.col("bytes")).count() == 0
 
 
+def test_rows_that_share_all_bits_are_kept(spark):
+    """Among 20,000 rows of one key, some pairs agree on all bits of their hash."""
+    rows = shard_rows(spark.range(20_000).select("id", F.lit(1).alias("doc_id"), F.lit(10).alias("bytes")), "doc_id", F.col("bytes"), 15).collect()
+    assert len({r.id for r in rows}) == len(rows) == len({r.shard for r in rows}) == 20_000
+    assert any(len(r.shard) > 62 for r in rows)
+
+
 def test_whole_documents_are_written_by_shard(spark, data_root, tmp_path):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     rows = document_shards(spark, f"{data_root}/sf0.001", f"{tmp_path}/one").collect()
