@@ -14,7 +14,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate
+from operator import sub
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +33,15 @@ LONGEST = 200
 # A chunk starts at a blank that follows a word, so white space is never divided between two.
 CHUNK = re.compile(r"(?<=\S) ")
 SPLIT_SPACE = re.compile(r"\s ")
+# Bytes of a piece whose counts serve all pieces that begin with them.
+STEM = 6
+# Letters below this character take one or two bytes and count as letters in every version of Unicode.
+PLAIN = "\u0250"
+# How byte-level vocabularies write bytes: visible Latin-1 characters stand for themselves, the others follow from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+WRITTEN = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+# The step of a piece of one token and character.
+ONE = array("h", [1]).tobytes()
 
 
 class PrefixCounter:
@@ -38,33 +51,49 @@ class PrefixCounter:
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.tokenize = tokenizer.model.tokenize
         self.vocabulary = frozenset(tokenizer.get_vocab(with_added_tokens=False))
-        self.longest: dict[str, int] = {}
+        self.longest: dict[str, int] = {}  # token that ends in these three bytes
         for token in self.vocabulary:
-            self.longest[token[-1]] = max(len(token), self.longest.get(token[-1], 0))
+            self.longest[token[-3:]] = max(len(token), self.longest.get(token[-3:], 0))
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.special_pattern = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.stems: dict[str, tuple[list[int], list[str]]] = {}
         self.first, self.later = _Chunks(self, ""), _Chunks(self, " ")
 
     def follows(self, a: str, b: str) -> bool:
         """Whether the text of two tokens is encoded as these two."""
-        known = self.pairs.get((a, b))
-        if known is None:
-            _trim(self.pairs)
-            known = self.pairs[a, b] = [t.value for t in self.tokenize(a + b)] == [a, b]
+        _trim(self.pairs)
+        known = self.pairs[a, b] = [t.value for t in self.tokenize(a + b)] == [a, b]
         return known
 
     def piece_counts(self, piece: str) -> list[int]:
         """Token counts after 0, 1, ... bytes of a piece, given as one character for each byte."""
-        counts, last = [0], [""]
-        for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - self.longest[piece[end - 1]]), end):
+        if len(piece) <= STEM:
+            return self._extend(piece, [0], [""])[0]
+        stem = piece[:STEM]
+        known = self.stems.get(stem)
+        if known is None:
+            _trim(self.stems)
+            known = self.stems[stem] = self._extend(stem, [0], [""])
+        return self._extend(piece, known[0][:], known[1][:])[0]
+
+    def _extend(self, piece: str, counts: list[int], last: list[str]) -> tuple[list[int], list[str]]:
+        """Goes on from the counts and last tokens of a piece's first bytes to its end."""
+        vocabulary, longest, pairs = self.vocabulary, self.longest, self.pairs
+        for end in range(len(counts), len(piece) + 1):
+            start = max(0, end - longest.get(piece[max(0, end - 3):end], 2))
+            while True:
                 token = piece[start:end]
-                if token in self.vocabulary and (start == 0 or self.follows(last[start], token)):
-                    break
+                if token in vocabulary:
+                    if not start:
+                        break
+                    known = pairs.get((last[start], token))
+                    if known or known is None and self.follows(last[start], token):
+                        break
+                start += 1
             counts.append(counts[start] + 1)
             last.append(token)
-        return counts
+        return counts, last
 
     def chunk_counts(self, text: str) -> list[int]:
         """Token counts after each character of a text without special tokens."""
@@ -97,6 +126,7 @@ class PrefixCounter:
 
     def _plain_steps(self, text: str) -> np.ndarray:
         chunks = CHUNK.split(text) if SPLIT_SPACE.search(text) else text.split(" ")
+        _trim(self.first)
         _trim(self.later)
         return np.frombuffer(self.first[chunks[0]] + b"".join(map(self.later.__getitem__, chunks[1:])), np.int16)
 
@@ -113,7 +143,19 @@ class _Chunks(dict):
         self.counter, self.lead = counter, lead
 
     def __missing__(self, chunk: str) -> bytes:
-        steps = np.diff(self.counter.chunk_counts(self.lead + chunk), prepend=0).astype(np.int16).tobytes()
+        if chunk.isalpha() and max(chunk) < PLAIN:  # one piece
+            text = self.lead + chunk
+            counts = self.counter.piece_counts(text.encode().decode("latin-1").translate(WRITTEN))
+            if len(counts) > len(text) + 1:
+                counts = [counts[e] for e in accumulate((1 if c < "\x80" else 2 for c in text), initial=0)]
+        elif chunk[-1:] in (",", ".") and chunk[:-1].isalpha() and max(chunk) < PLAIN:
+            return self[chunk[:-1]] + ONE
+        else:
+            line, _, rest = chunk.partition("\n")
+            if line and rest and not line[-1].isspace() and not rest[0].isspace():  # the line break is a piece of its own
+                return self[line] + ONE + self.counter.first[rest]
+            counts = [0, *self.counter.chunk_counts(self.lead + chunk)]
+        steps = array("h", map(sub, counts[1:], counts)).tobytes()
         if len(chunk) <= LONGEST:
             self[chunk] = steps
         return steps
@@ -125,6 +167,12 @@ def _trim(known: dict) -> None:
             known.popitem()
 
 
+@lru_cache(maxsize=1)
+def prefix_counter(model: str) -> PrefixCounter:
+    """The counter for a tokenizer file's content; what it has learnt serves all tasks of a worker."""
+    return PrefixCounter(Tokenizer.from_str(model))
+
+
 def tokenizer_text(tokenizer: str | None) -> str:
     """A tokenizer file's content, read by the driver; the default lies in the folder TOKENIZER_DIR."""
     return Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text()
@@ -141,7 +189,7 @@ def count_tokens(docs: DataFrame, limit: int = 1024, tokenizer: str | None = Non
     model = tokenizer_text(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(Tokenizer.from_str(model))
+        counter = prefix_counter(model)
         for batch in batches:
             totals, fits = [], []
             for text in batch.column(1):
@@ -168,7 +216,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFr
     model = tokenizer_text(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(Tokenizer.from_str(model))
+        counter = prefix_counter(model)
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):
                 counts = pa.array([counter.counts(text.as_py() or "").astype(np.int32)], pa.list_(pa.int32()))
