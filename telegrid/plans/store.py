@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions.keys import measurement_name
 from ..functions.lineproto import encode_line
 from ..operators import points as ops
 from ..operators.align import aligned_points, point_field_structs
@@ -11,6 +12,7 @@ from ..operators.decode import decode_messages, explode_readings
 from ..schemas import POINT_FIELD_COLUMNS, TAG_COLUMNS
 from ..session import new_work_dir
 from ..sinks import read_partitioned, write_partitioned, write_text_lines
+from ..sinks.timeseries import HttpLineTransport, RecordedStore, send_lines
 from ..sources import read_stored_points
 from .telemetry import FIVE_SECONDS, messages
 
@@ -55,14 +57,37 @@ def _aligned_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned_points(explode_readings(decode_messages(messages(spark, data_dir))), FIVE_SECONDS)
 
 
+def point_lines(points: DataFrame) -> DataFrame:
+    """Aligned points as line protocol: ``name, device_id, time_ms, line``."""
+    return (points.withColumn("name", measurement_name("template_id")).withColumn("_f", point_field_structs(points))
+            .select("name", "device_id", F.col("bucket").alias("time_ms"), encode_line("name", TAG_COLUMNS, "_f", "bucket").alias("line")))
+
+
+def send_aligned_points(spark: SparkSession, data_dir: str, transport: HttpLineTransport) -> None:
+    """Align all messages of the folder and send every point to a time-series store."""
+    send_lines(point_lines(_aligned_points(spark, data_dir)), transport)
+
+
+def received_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What a ``RecordedStore`` accepted: each ``line`` once, with one of the requests it came in."""
+    lines = spark.read.option("lineSep", "\n").text(folder)
+    return (lines.select(F.col("value").alias("line"), F.regexp_extract(F.input_file_name(), r"([0-9a-f]+)\.lp$", 1).alias("request_id"))
+            .groupBy("line").agg(F.min("request_id").alias("request_id")))
+
+
+def points_http_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial run of sending all aligned points: a busy stand-in takes the place of the store,
+    and what it accepted is returned."""
+    folder = f"{new_work_dir(spark, 'store-requests')}/accepted"
+    send_aligned_points(spark, data_dir, HttpLineTransport(
+        "http://store.invalid:8086", "telemetry", wait_s=0.01, attempts=20, opener=RecordedStore(folder, busy=0.2)))
+    return received_lines(spark, folder)
+
+
 def telemetry_points_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Aligned points as line protocol, written as text with one folder per measurement."""
     out = out_dir or new_work_dir(spark, "points-export")
-    pts = _aligned_points(spark, data_dir)
-    lines = (pts.withColumn("name", F.concat(F.lit("io_"), F.col("template_id"), F.lit("_property")))
-             .withColumn("_f", point_field_structs(pts))
-             .select("name", "device_id", F.col("bucket").alias("time_ms"),
-                     encode_line("name", TAG_COLUMNS, "_f", "bucket").alias("line")))
+    lines = point_lines(_aligned_points(spark, data_dir))
     write_partitioned(lines, f"{out}/points", "name")
     written = read_partitioned(spark, f"{out}/points", lines.schema, "name")
     write_text_lines(written, f"{out}/lines", "line", "name")

@@ -1,3 +1,5 @@
+import urllib.error
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 from telegrid.functions.lineproto import encode_line
 from telegrid.operators import points as ops
 from telegrid.plans import store as plans
+from telegrid.sinks.timeseries import DeliveryError, HttpLineTransport, RecordedStore, send_lines
 
 FIELD = "struct<name:string,kind:string,l:bigint,d:double,b:boolean,s:string>"
 
@@ -141,13 +144,49 @@ def test_telemetry_export_lines(spark, sf_small, tmp_path):
 
 
 def test_lines_sent_from_executors(spark, sf_small, tmp_path):
-    from telegrid.sinks.timeseries import FileLineTransport, HttpLineTransport, send_lines
+    """A store that refuses half of the requests still ends up with every line."""
     lines = plans.point_line_protocol(spark, sf_small)
-    send_lines(lines, FileLineTransport(str(tmp_path / "lp")), batch_size=100)
-    sent = [ln for f in (tmp_path / "lp").iterdir() for ln in f.read_text().splitlines()]
-    assert sorted(sent) == sorted(r.line for r in lines.collect())
-    # made-up credentials, only to check they stay out of the printed form
-    assert "secret" not in repr(HttpLineTransport("http://store:8086", "db", "u", "secret"))
+    store = RecordedStore(str(tmp_path / "lp"), busy=0.5)
+    send_lines(lines, HttpLineTransport("http://store:8086", "db", attempts=40, wait_s=0.001, opener=store), batch_size=100)
+    got = plans.received_lines(spark, str(tmp_path / "lp"))
+    assert sorted(r.line for r in got.collect()) == sorted(r.line for r in lines.collect())
+    assert all(1 <= len(f.read_text().split("\n")) <= 100 for f in (tmp_path / "lp").iterdir())
+
+
+class Refusing:
+    """Answers like a store that never accepts a request."""
+
+    def __init__(self, code):
+        self.code, self.requests = code, []
+
+    def __call__(self, request, timeout=None):
+        self.requests.append(request)
+        raise urllib.error.HTTPError(request.full_url, self.code, "no", None, None) if self.code else ConnectionRefusedError()
+
+
+@pytest.mark.parametrize("code, attempts", [(503, 3), (429, 3), (400, 1), (None, 3)])
+def test_request_never_accepted(code, attempts):
+    store = Refusing(code)
+    # made-up credentials
+    transport = HttpLineTransport("http://store:8086/", "my db", "u", "secret", attempts=3, wait_s=0, opener=store)
+    with pytest.raises(DeliveryError) as failure:
+        transport.send(["a x=1i 0", "é x=2i 0"])
+    assert "secret" not in repr(transport) + str(failure.value)
+    assert len(store.requests) == attempts
+    request = store.requests[-1]
+    assert (request.full_url, request.data.decode()) == ("http://store:8086/write?db=my+db&precision=ms", "a x=1i 0\né x=2i 0")
+    assert request.get_header("Authorization") == "Basic dTpzZWNyZXQ="
+
+
+def test_job_fails_if_a_request_is_never_accepted(spark, tmp_path):
+    transport = HttpLineTransport("http://store:8086", "db", attempts=2, wait_s=0, opener=RecordedStore(str(tmp_path), busy=1.0))
+    with pytest.raises(Exception, match="DeliveryError"):
+        send_lines(spark.createDataFrame([("a x=1i 0",)], "line string"), transport)
+
+
+def test_aligned_points_reach_the_store(spark, sf_small):
+    got = plans.points_http_write(spark, sf_small).collect()
+    assert sorted(r.line for r in got) == sorted(r.line for r in plans.telemetry_points_export(spark, sf_small).collect())
 
 
 def _py_line(name, tags, fields, time_ms):
