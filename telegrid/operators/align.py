@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.grid import bucket, parse_cycle
 from ..functions.keys import measurement_name
-from ..schemas import ALIGNED_COLUMNS, VALUE_COLUMNS
+from ..functions.lineproto import encode_line
+from ..schemas import ALIGNED_COLUMNS, TAG_COLUMNS, VALUE_COLUMNS
 from ..session import materialize
 from .fill import CHUNK_COL, add_chunk, fill_gaps
 
@@ -193,6 +194,12 @@ def point_field_structs(points: DataFrame) -> Column:
             'd', cast(null AS double), 'b', cast(null AS boolean), 's', cast(null AS string))))""")
 
 
+def point_lines(points: DataFrame) -> DataFrame:
+    """Aligned points as line protocol: ``name, device_id, time_ms, line``."""
+    return (points.withColumn("name", measurement_name("template_id")).withColumn("_f", point_field_structs(points))
+            .select("name", "device_id", F.col("bucket").alias("time_ms"), encode_line("name", TAG_COLUMNS, "_f", "bucket").alias("line")))
+
+
 def bucket_rows(readings: DataFrame, spec: AlignSpec = AlignSpec()) -> DataFrame:
     """Merged non-empty buckets in long form, before any gap filling."""
     buckets = bucket_points(drop_late(readings, spec), spec)

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.keys import measurement_name
-from ..functions.lineproto import encode_line
 from ..operators import points as ops
-from ..operators.align import aligned_points, point_field_structs
+from ..operators.align import aligned_points, point_lines
 from ..operators.decode import decode_messages, explode_readings
-from ..schemas import POINT_FIELD_COLUMNS, TAG_COLUMNS
+from ..schemas import POINT_FIELD_COLUMNS
 from ..session import new_work_dir
 from ..sinks import read_partitioned, write_partitioned, write_text_lines
 from ..sinks.timeseries import HttpLineTransport, RecordedStore, send_lines
@@ -57,12 +55,6 @@ def _aligned_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned_points(explode_readings(decode_messages(messages(spark, data_dir))), FIVE_SECONDS)
 
 
-def point_lines(points: DataFrame) -> DataFrame:
-    """Aligned points as line protocol: ``name, device_id, time_ms, line``."""
-    return (points.withColumn("name", measurement_name("template_id")).withColumn("_f", point_field_structs(points))
-            .select("name", "device_id", F.col("bucket").alias("time_ms"), encode_line("name", TAG_COLUMNS, "_f", "bucket").alias("line")))
-
-
 def send_aligned_points(spark: SparkSession, data_dir: str, transport: HttpLineTransport) -> None:
     """Align all messages of the folder and send every point to a time-series store."""
     send_lines(point_lines(_aligned_points(spark, data_dir)), transport)
