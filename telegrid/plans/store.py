@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import points as ops
-from ..operators.align import aligned_points, point_lines
+from ..operators.align import AlignSpec, aligned_points, point_lines
 from ..operators.decode import decode_messages, explode_readings
 from ..schemas import POINT_FIELD_COLUMNS
 from ..session import new_work_dir
@@ -51,13 +51,13 @@ def points_file_sink(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return ops.point_fields(read_partitioned(spark, f"{out}/points", pts.schema, "name"))
 
 
-def _aligned_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aligned_points(explode_readings(decode_messages(messages(spark, data_dir))), FIVE_SECONDS)
+def _aligned_points(spark: SparkSession, data_dir: str, spec: AlignSpec = FIVE_SECONDS) -> DataFrame:
+    return aligned_points(explode_readings(decode_messages(messages(spark, data_dir))), spec)
 
 
-def send_aligned_points(spark: SparkSession, data_dir: str, transport: HttpLineTransport) -> None:
+def send_aligned_points(spark: SparkSession, data_dir: str, transport: HttpLineTransport, spec: AlignSpec = FIVE_SECONDS) -> None:
     """Align all messages of the folder and send every point to a time-series store."""
-    send_lines(point_lines(_aligned_points(spark, data_dir)), transport)
+    send_lines(point_lines(_aligned_points(spark, data_dir, spec)), transport)
 
 
 def received_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,24 +15,34 @@ def test_word_count_stream_reads_text_files(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.txt").write_text("one two\ntwo\n")
     main(["word-count-stream", "--text", str(tmp_path / "in"), "--out", str(tmp_path / "out"), "--checkpoint", str(tmp_path / "ck"), "--once"])
-    assert (tmp_path / "out").exists()
-
-
-def test_alignment_stream_reads_a_topic(monkeypatch, tmp_path):
-    """The options reach the reader; no broker is needed."""
-    from telegrid import sources
-    asked = []
-
-    class Stop(Exception):
-        pass
-
-    def reader(spark, servers, topic):
-        asked.append((servers, topic))
-        raise Stop
-
-    monkeypatch.setattr(sources, "kafka_messages", reader)
-    try:
-        main(["align-stream", "--kafka", "log:9092", "--topic", "telemetry", "--out", str(tmp_path), "--checkpoint", str(tmp_path)])
-    except Stop:
-        pass
-    assert asked == [("log:9092", "telemetry")]
+    from telegrid.streaming.word_count import read_word_counts
+    assert {(r.word, r["count"]) for r in read_word_counts(spark, str(tmp_path / "out")).collect()} == {("one", 1), ("two", 2)}
+
+
+def test_alignment_stream_reads_a_topic(spark, monkeypatch, tmp_path):
+    """The options reach Spark's reader and the aligner; no broker is needed."""
+    from pyspark.sql.streaming import DataStreamReader
+
+    from telegrid.sources import stream_messages
+    from telegrid.streaming import align
+    read, started = {}, []
+
+    def load(self):
+        (tmp_path / "none").mkdir()
+        return stream_messages(spark, str(tmp_path / "none"))
+
+    class Started:
+        def awaitTermination(self):
+            pass
+
+    monkeypatch.setattr(DataStreamReader, "format", lambda self, name: read.update(format=name) or self)
+    monkeypatch.setattr(DataStreamReader, "option", lambda self, k, v: read.update({k: v}) or self)
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    monkeypatch.setattr(align, "start_alignment_stream", lambda *a: started.append(a) or Started())
+    monkeypatch.setenv("STORE_PASSWORD", "made-up")
+    main(["align-stream", "--kafka", "log:9092", "--topic", "telemetry", "--start", "earliest", "--partitions", "3", "--store", "http://store:8086",
+          "--user", "writer", "--out", str(tmp_path), "--checkpoint", str(tmp_path)])
+    assert {k: read[k] for k in ("format", "kafka.bootstrap.servers", "subscribe", "startingOffsets")} == {
+        "format": "kafka", "kafka.bootstrap.servers": "log:9092", "subscribe": "telemetry", "startingOffsets": "earliest"}
+    *_, partitions, idle, transport = started[0]
+    assert (list(partitions), idle, transport.url, transport.database, transport.user) == ([0, 1, 2], None, "http://store:8086", "telemetry", "writer")
