@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from .decode import distinct_records, read_records, rows_where, with_key_parts
+from ..functions.grid import bucket
+from .align import AlignSpec, drop_late
+from .decode import distinct_records, explode_readings, read_records, rows_where, with_key_parts
 
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
@@ -147,3 +149,32 @@ def gateway_outages(decoded: DataFrame, min_gap_ms: int = 300000) -> DataFrame:
                        F.col("first_ms").alias("resumed_ms"),
                        (F.col("first_ms") - F.col("prev_last_ms")).alias("gap_ms"),
                        F.col("n_records").alias("n_records_first_minute"))
+
+
+def telemetry_accounting(decoded: DataFrame, spec: AlignSpec = AlignSpec()) -> DataFrame:
+    """Per log partition, what became of every record and reading of the alignment.
+
+    ``n_rows = n_repeats + n_quarantined + n_empty + n_decoded`` for records, and
+    ``n_readings = n_late + n_overwritten + n_published`` for readings: a reading is published
+    if it is the last one of its device, bucket and property, and else overwritten, perhaps by
+    one from another partition.  ``decoded`` holds a row for each delivery.  Only counts and
+    the places of readings are shuffled, no values.
+    """
+    D, L = spec.D, spec.L
+    late = f"size(filter(samples, s -> s.time_ms - pmod(s.time_ms, {D}L) < arrival_ms - pmod(arrival_ms, {D}L) - {L}L))"
+    records = decoded.select("partition", "offset", F.col("reason").isNotNull().alias("bad"),
+                             F.expr("coalesce(size(samples), 0)").alias("n"), F.expr(f"coalesce({late}, 0)").alias("late"))
+    once = records.groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("n_rows"), *[F.max(c).alias(c) for c in ("bad", "n", "late")])
+    good = ~F.col("bad")
+    fates = once.groupBy("partition").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum(F.col("n_rows") - 1).alias("n_repeats"), F.count_if("bad").alias("n_quarantined"),
+        F.count_if(good & (F.col("n") == 0)).alias("n_empty"), F.count_if(good & (F.col("n") > 0)).alias("n_decoded"),
+        F.sum(F.when(good, F.col("n")).otherwise(0)).alias("n_readings"), F.sum(F.when(good, F.col("late")).otherwise(0)).alias("n_late"))
+
+    on_time = drop_late(explode_readings(decoded), spec)
+    last = F.max(F.struct("arrival_ms", "partition", "offset", "pos")).alias("last")
+    published = on_time.groupBy(*spec.key_cols, bucket("time_ms", D).alias("bucket"), "prop_id").agg(last).groupBy(
+        F.col("last.partition").alias("partition")).agg(F.count(F.lit(1)).alias("n_published"))
+    n_published = F.coalesce("n_published", F.lit(0))
+    return fates.join(published, "partition", "left").select(
+        *fates.columns, (F.col("n_readings") - F.col("n_late") - n_published).alias("n_overwritten"), n_published.alias("n_published"))

@@ -74,6 +74,12 @@ def fill_gaps(rows: DataFrame, keys: list[str], time_col: str, cycle_ms: int, *,
     stop = F.coalesce(F.col("_next"), default_stop)
     if max_fill is not None:
         stop = F.least(stop, t + F.lit((int(max_fill) + 1) * D))
+    return repeat_until(rows, time_col, D, stop, chunk_steps).drop("_next", CHUNK_COL)
+
+
+def repeat_until(rows: DataFrame, time_col: str, cycle_ms: int, stop: Column, chunk_steps: int = 720) -> DataFrame:
+    """Each row, and a copy flagged ``is_filled`` for every grid step after it and before ``stop``."""
+    t, D = F.col(time_col), int(cycle_ms)
     rows = rows.withColumn("_n", ((stop - t) / F.lit(D)).cast("bigint"))
     outer = F.explode(F.sequence(F.lit(0).cast("bigint"), floor_div(F.col("_n") - 1, chunk_steps)))
     rows = rows.withColumn("_c", outer)
@@ -82,4 +88,4 @@ def fill_gaps(rows: DataFrame, keys: list[str], time_col: str, cycle_ms: int, *,
     rows = rows.withColumn("_k", inner)
     return (rows.withColumn("is_filled", F.col("_k") > 0)
             .withColumn(time_col, t + F.col("_k") * F.lit(D))
-            .drop("_next", "_n", "_c", "_k", CHUNK_COL))
+            .drop("_n", "_c", "_k"))

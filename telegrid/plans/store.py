@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import points as ops
 from ..operators.align import AlignSpec, aligned_points, point_lines
 from ..operators.decode import decode_messages, explode_readings
+from ..operators.replay import audit_store
 from ..schemas import POINT_FIELD_COLUMNS
 from ..session import new_work_dir
 from ..sinks import read_partitioned, write_partitioned, write_text_lines
@@ -96,6 +97,11 @@ def points_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return ops.point_fields(read_partitioned(spark, f"{out}/store", points.schema, "name")).select(*POINT_FIELD_COLUMNS)
 
 
+def store_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored points that are missing, unexpected or different against the aligned messages."""
+    return audit_store(explode_readings(decode_messages(messages(spark, data_dir))), stored(spark, data_dir), FIVE_SECONDS)
+
+
 # The store summaries stated in SQL (DuckDB, table ``stored_points``); tests compare both.
 _SERIES = "name, device_id, direction, equipment_id, gateway_id, tenant_id"
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import audit, reading_stats
 from ..operators.align import (AlignSpec, align_readings, aligned_points, bucket_first_tags as _bucket_first_tags,
@@ -19,6 +20,7 @@ from ..operators.decode import (decode_messages, distinct_records, empty_message
                                 explode_readings, payload_summary,
                                 quarantine, read_records)
 from ..functions.keys import measurement_name
+from ..operators.backfill import late_repair
 from ..operators.fill import with_next
 from ..schemas import ALIGNED_COLUMNS, READING_COLUMNS
 from ..session import materialize, new_work_dir
@@ -169,9 +171,10 @@ def run_alignment(spark: SparkSession, messages_df: DataFrame, out_dir: str, spe
     return read_aligned_points(spark, f"{out_dir}/points")
 
 
-def read_aligned_points(spark: SparkSession, path: str) -> DataFrame:
-    """Written aligned points in long form (one row per device, bucket and property)."""
-    return (spark.read.parquet(path)
+def read_aligned_points(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Written aligned points in long form (one row per device, bucket and property).
+    ``schema`` is needed when there may be none."""
+    return ((spark.read.schema(schema) if schema else spark.read).parquet(path)
             .select("device_id", F.col("bucket").alias("time_ms"), F.inline("props"), "name", "tenant_id",
                     "gateway_id", "equipment_id", "direction", "storage_time", "is_filled")
             .select(*ALIGNED_COLUMNS))
@@ -182,6 +185,27 @@ def telemetry_align_batch(spark: SparkSession, data_dir: str, out_dir: str | Non
     return run_alignment(spark, messages(spark, data_dir), out_dir or new_work_dir(spark, "align"), FIVE_SECONDS)
 
 
+def late_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The points to publish again because of late readings, written by measurement and read back."""
+    out = out_dir or new_work_dir(spark, "backfill")
+    decoded = decode_messages(messages(spark, data_dir)).persist(StorageLevel.DISK_ONLY)
+    try:
+        pts = late_repair(explode_readings(decoded), FIVE_SECONDS).withColumn("name", measurement_name("template_id"))
+        write_partitioned(pts, f"{out}/points", "name")
+    finally:
+        decoded.unpersist()
+    return read_aligned_points(spark, f"{out}/points", pts.schema)
+
+
+def telemetry_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log partition, what became of every message record and reading."""
+    decoded = decode_messages(messages(spark, data_dir)).persist(StorageLevel.DISK_ONLY)
+    try:
+        return materialize(audit.telemetry_accounting(decoded, FIVE_SECONDS))
+    finally:
+        decoded.unpersist()
+
+
 def telemetry_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aligned points on the 5 s grid, without writing anything."""
     return _aligned(spark, data_dir, FIVE_SECONDS)
