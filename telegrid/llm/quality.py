@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from telegrid.llm.boosting import BoostedTrees, train_trees
+from telegrid.llm.samples import labelled_texts
 from telegrid.llm.wordhash import byte_slices, hash_words, mix, text_bytes, word_bounds
 
 SIGNS = b"#*$%&|<>"
@@ -70,14 +71,14 @@ def features(counts: np.ndarray) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame) -> BoostedTrees:
     """Trains on at most SAMPLE labelled texts, chosen by a hash of doc_id.  ``labels`` has
     doc_id and quality (1 is good); rows with nulls are left out."""
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id").where(
-        F.col("quality").isin(0, 1) & F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(list(text_counts(batch.column(0))), pa.list_(pa.int64())), batch.column(1)], ["counts", "quality"])
+            counts = pa.array(list(text_counts(batch.column(1))), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), counts, batch.column(2)], ["doc_id", "counts", "quality"])
 
-    rows = known.select("text", F.col("quality").cast("int")).mapInArrow(count, "counts array<long>, quality int").collect()
+    known = labelled_texts(docs, labels, "quality", {(0, 1): SAMPLE}).select(F.col("doc_id").cast("long"), "text", "quality")
+    rows = known.mapInArrow(count, "doc_id long, counts array<long>, quality int").groupBy("doc_id", "quality").agg(
+        F.min("counts").alias("counts")).orderBy("doc_id", "quality").collect()
     counts = np.array([r.counts for r in rows], np.int64).reshape(-1, len(COUNTS + MORE))
     return train_trees(features(counts), np.array([r.quality for r in rows], float), DIRECTION)
 

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from telegrid.llm.samples import labelled_texts
 from telegrid.llm.wordhash import mix
 
 SPAN, DECAY, WEIGHTS = 4, 0.35, 1 << 18
@@ -168,13 +169,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> ToxicityM
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic.  Rows with nulls are left out.
     The choice follows a hash of doc_id, so reruns agree.
     """
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(
-        learn & F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-    parts = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(n) for k, n in ((1, SAMPLE), (0, 2 * SAMPLE))]
+    known = labelled_texts(docs, labels, "toxic", {(1,): SAMPLE, (0,): 2 * SAMPLE}, learn)
     # Training looks at distinct words only, so long texts reach it without their repeats.
     words = F.array_join(F.array_distinct(F.split("text", r"\s+")), " ").alias("text")
-    rows = sorted(parts[0].union(parts[1]).select("doc_id", words, "toxic").toLocalIterator(), key=lambda r: (hash_order(r.doc_id), r.text))
-    return train([r.text for r in rows], [r.toxic for r in rows])
+    rows = known.select("doc_id", "toxic", words).groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(((hash_order(r["doc_id"]), r["text"], r["toxic"]) for batch in batches for r in batch.to_pylist()))
+        model = train([r[1] for r in rows], [r[2] for r in rows])
+        yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "slope": model.slope, "shift": model.shift}])
+
+    # The sample is bounded, so one task can hold it; only the weights leave that task.
+    found = rows.repartition(1).mapInArrow(fit, "weights binary, slope double, shift double").first()
+    return ToxicityModel(np.frombuffer(found.weights, np.float32), found.slope, found.shift) if found else train([], [])
 
 
 def hash_order(doc_id: int) -> int:
