@@ -46,32 +46,43 @@ def shard_rows(table: DataFrame, key: str, size: Column, limit: int = LIMIT) ->
     Columns of these two names are replaced.  An empty table stays empty.
     """
     names = [c for c in table.columns if c not in ("shard", "shard_bytes")]
-    row = F.monotonically_increasing_id()
+    kept = table.select(*names)
+    # Equal rows share all bits; they are numbered below if they don't fit together.
+    content = F.xxhash64(*[c for c, kind in kept.dtypes if "map<" not in kind and "variant" not in kind])
     high = F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - KEY_BITS), BITS - KEY_BITS)
-    rows = written(table.select(
-        F.struct(*names).alias("row"), F.coalesce(size, F.lit(0)).cast("long").alias("bytes"),
-        high.bitwiseOR(F.shiftrightunsigned(F.xxhash64(row), 64 - BITS + KEY_BITS)).alias("code")), "shard-rows")
+    coded = table.select(F.struct(*names).alias("row"), F.coalesce(size, F.lit(0)).cast("long").alias("bytes"),
+                         high.bitwiseOR(F.shiftrightunsigned(content, 64 - BITS + KEY_BITS)).alias("code"))
 
-    total = rows.agg(F.sum("bytes")).first()[0] or 0
+    def fine(bits: int) -> Column:
+        return F.expr(f"shiftrightunsigned(code, {BITS - bits})")
+
+    # The directory needs hashes and sizes alone.
+    todo = written(coded.select("code", "bytes"), "shard-codes")
+    total = todo.agg(F.sum("bytes")).first()[0] or 0
     start, stop = 0, min(BITS, max(0, math.ceil(math.log2(max(1, total / limit)))) + EXTRA)
-    done, todo = None, rows
+    rows, names_found, bytes_found = coded, [], []
     while True:
         found = written(_directory(todo, start, stop, limit), "shard-directory")
-        todo_rows = todo.withColumn("fine", F.expr(f"shiftrightunsigned(code, {BITS - stop})"))
         name = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
-        placed = todo_rows.join(found.where("depth is not null"), "fine").select("row", name.alias("shard"), "shard_bytes")
-        done = done.unionByName(placed) if done else placed
+        names_found.append(f"shard_{stop}")
+        bytes_found.append(f"bytes_{stop}")
+        rows = rows.withColumn("fine", fine(stop)).join(found.where("depth is not null").select(
+            "fine", name.alias(names_found[-1]), F.col("shard_bytes").alias(bytes_found[-1])), "fine", "left").drop("fine")
         over = found.where("depth is null").select("fine")
-        if over.isEmpty():
-            return done.select("row.*", "shard", "shard_bytes")
-        if stop == BITS:
-            same = Window.partitionBy("code")
-            alone = todo_rows.join(over, "fine", "left_semi").select(
-                "row", "code", "bytes", (F.row_number().over(same.orderBy("bytes")) - 1).alias("at"), (F.count("*").over(same) - 1).alias("last"))
-            name = F.expr(f"concat(lpad(bin(code), {BITS}, '0'), lpad(bin(at), length(bin(last)), '0'))")
-            return done.unionByName(alone.select("row", name.alias("shard"), F.col("bytes").alias("shard_bytes"))).select("row.*", "shard", "shard_bytes")
-        todo = written(todo_rows.join(over, "fine", "left_semi").drop("fine"), "shard-rows")
+        full = not over.isEmpty()
+        if not full or stop == BITS:
+            break
+        todo = written(todo.withColumn("fine", fine(stop)).join(over, "fine", "left_semi").drop("fine"), "shard-codes")
         start, stop = stop + 1, min(BITS, stop + 8)
+    placed = rows.select("row", "code", "bytes", F.coalesce(*names_found).alias("shard"), F.coalesce(*bytes_found).alias("shard_bytes"))
+    if not full:
+        return placed.select("row.*", "shard", "shard_bytes")
+    same = Window.partitionBy("code")
+    alone = placed.where("shard is null").select(
+        "row", "code", "bytes", (F.row_number().over(same.orderBy("bytes")) - 1).alias("at"), (F.count("*").over(same) - 1).alias("last"))
+    name = F.expr(f"concat(lpad(bin(code), {BITS}, '0'), lpad(bin(at), length(bin(last)), '0'))")
+    return placed.where("shard is not null").select("row", "shard", "shard_bytes").unionByName(
+        alone.select("row", name.alias("shard"), F.col("bytes").alias("shard_bytes"))).select("row.*", "shard", "shard_bytes")
 
 
 def write_shards(table: DataFrame, key: str, size: Column, path: str, limit: int = LIMIT) -> DataFrame:
