@@ -109,10 +109,10 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             size, key, bits, head = [], [], [], []
-            for s in shingle_sets(batch.column(1), width):
+            for doc, s in zip(batch.column(0), shingle_sets(batch.column(1), width)):
                 size.append(len(s))
                 key.append(k := set_key(s) if len(s) else None)
-                if k is None or k in seen:
+                if k is None or k in seen or not doc.is_valid:
                     bits.append(None)
                     head.append(None)
                     continue
@@ -274,7 +274,8 @@ def jaccard_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     classes = written(named.groupBy("key").agg(
         F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bits", ignorenulls=True).alias("bits")), "jaccard-classes")
 
-    heads = named.where("head is not null").select("key", F.explode("head").alias("shingle"))
+    # Dealt by shingle once, for finding those that texts share and for keeping only them.
+    heads = named.where("head is not null").select("key", F.explode("head").alias("shingle")).repartition("shingle")
     shared = heads.groupBy("shingle").agg(F.min("key").alias("x"), F.max("key").alias("y")).where("x < y").select("shingle")
     tiles = written(heads.join(shared, "shingle").distinct().withColumn("root", F.col("key")), "jaccard-tiles")
     # Of shingles that the same texts share, one is enough.

@@ -76,6 +76,13 @@ def test_copies_in_any_order(spark):
     assert result(jaccard_components(df)) == brute_force(rows)
 
 
+def test_copies_without_an_id(spark):
+    """A row without doc_id comes first among equal texts; the others still link."""
+    copy, near = "a b c d e f g h i j k l", "a b c d e f g h i j k l m"
+    df = spark.createDataFrame([(None, copy), (7, copy), (3, near)], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in jaccard_components(df).collect()} == {None: None, 7: 3, 3: 3}
+
+
 def test_large_group_of_near_copies(spark):
     """Every text shares most shingles with every other; one outsider links with a single member."""
     base = [f"w{i}" for i in range(80)]
