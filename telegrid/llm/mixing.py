@@ -87,15 +87,16 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int
               # odds of the draw over odds of the chance, as q / (1 + q): order is kept, range is 0 to 1
               .withColumn("rank", F.when(F.col("chance") > 0, odds * (1 - F.col("chance")) / (
                   odds * (1 - F.col("chance")) + (1 - odds) * F.col("chance"))).otherwise(1.0))
-              .withColumn("bin", F.floor(F.col("rank") * BINS)))
+              # documents without a chance of one copy more are not ranked
+              .withColumn("bin", F.when(F.col("chance") > 0, F.floor(F.col("rank") * BINS)).otherwise(-1)))
 
     bins = ranked.groupBy("source", "bin").agg(
-        F.sum("size").alias("words"), F.sum(F.col("size") * F.col("whole")).alias("certain"), F.first("target").alias("target"))
+        F.sum(F.when(F.col("bin") >= 0, F.col("size")).otherwise(0)).alias("words"), F.sum(F.col("size") * F.col("whole")).alias("certain"), F.first("target").alias("target"))
     source = Window.partitionBy("source")
     left = F.col("target") - F.sum("certain").over(source)
     passed = F.sum("words").over(source.orderBy("bin"))
     cuts = written(bins.where("bin <= " + str(BINS)).withColumns({"left": left, "passed": passed}).groupBy("source", "left").agg(
-        F.min(F.when(F.col("passed") > F.col("left"), F.col("bin"))).alias("cut"),
+        F.min(F.when((F.col("bin") >= 0) & (F.col("passed") > F.col("left")), F.col("bin"))).alias("cut"),
         F.coalesce(F.max(F.when(F.col("passed") <= F.col("left"), F.col("passed"))), F.lit(0)).alias("before")), "mix-cuts")
 
     placed = ranked.alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source"))).select("d.*", "left", "cut", "before")

@@ -53,3 +53,8 @@ def test_odd_rows(spark):
     got = mix_documents(df).collect()
     assert sorted(r["size"] for r in got) == [0, 0, 2, 2, 3000, 3000] and all(0 <= r.copies <= 3 for r in got)
     assert mix_documents(df.limit(0)).count() == 0
+
+
+def test_single_source_takes_all_once(spark):
+    df = spark.range(500).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("a b"), "id").alias("text"), F.lit("s").alias("source"))
+    assert {(r.taken, r.copies) for r in mix_documents(df).collect()} == {(3, 1)}
