@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_TOKEN = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?][^>]*>?|[^<]+|<""", re.S)
+# Quotes hold a value only straight after its equals sign.
+_TOKEN = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>|<[/!?][^>]*>?|[^<]+|<""", re.S)
 _STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
@@ -102,8 +104,11 @@ def _is_hidden(tag: str, attributes: str, drawn: bool) -> bool:
 class _Page:
     def __init__(self):
         self.lines, self.open = _Lines(), [_Element("", False)]
+        self.held: Counter[str] = Counter()  # open elements by tag
 
     def find(self, tags: set[str], stop: set[str]) -> int:
+        if not any(self.held[t] for t in tags):
+            return 0
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
                 return i
@@ -147,6 +152,7 @@ class _Page:
                 e.outer, self.lines = self.lines, _Lines()
         if tag not in VOID and not (drawn and attributes.endswith("/")):
             self.open.append(e)
+            self.held[tag] += 1
 
     def field(self, text: str) -> None:
         """The content of a textarea, on lines of its own."""
@@ -159,6 +165,7 @@ class _Page:
         """Closes the open elements from ``at`` on; 0 closes none."""
         while at and len(self.open) > at:
             e = self.open.pop()
+            self.held[e.tag] -= 1
             if e.hidden:
                 continue
             self.lines.space |= e.apart
@@ -206,7 +213,7 @@ def page_text(source: str | None) -> str:
             if text.strip(" \t\r\n\f"):
                 page.leave_head()
             if not page.open[-1].hidden:
-                page.lines.add(html.unescape(text), kept=page.within("pre") is not None)
+                page.lines.add(html.unescape(text), kept=page.held["pre"] > 0)
     page.close(1)
     return page.lines.text()
 

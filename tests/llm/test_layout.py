@@ -1,6 +1,7 @@
 """Sharding, packing, page texts and nearest vectors."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -120,6 +121,14 @@ def test_page_text(source, text):
     assert page_text(source) == text
 
 
+def test_apostrophes_and_unclosed_elements():
+    assert page_text("<p data-x=it's>Hello there</p><p>I don't go</p><p>end</p>").split("\n\n") == ["Hello there", "I don't go", "end"]
+    assert page_text("""<p title = "a > b" class='x'y">one</p>""") == "one"
+    start = time.time()
+    assert page_text("<div>x" * 100_000).split() == ["x"] * 100_000
+    assert time.time() - start < 20
+
+
 def test_pages_and_deep_nesting(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
     texts = extract_texts(pages).collect()
