@@ -10,6 +10,7 @@ Everything is a Spark SQL expression on one row, so the scan needs no shuffle.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -31,15 +32,19 @@ CLASSES = (
     (_ALNUM + "+/=", 20, 3.8),  # base64
     (_ALNUM + "_=-", 20, 3.8),  # URL-safe base64
 )
-# Strings that only look random: UUIDs, numbers, words and numbers joined by signs, placeholders.
+# Strings that only look random: UUIDs, numbers, placeholders.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[0-9_=+/-]+$",
-    r"^[/_=+-]*([A-Za-z]+|[0-9]{1,4})([/_=+-]+([A-Za-z]+|[0-9]{1,4}))*[/_=+-]*$",
-    # Words that may end in a number, as in paths and names; each is shorter than any window.
-    r"^[/_=+-]*([A-Z]?[a-z]{1,14}[0-9]{0,4}|[A-Z]{1,15}[0-9]{0,4}|[0-9]{1,4})([/_=+-]+([A-Z]?[a-z]{1,14}[0-9]{0,4}|[A-Z]{1,15}[0-9]{0,4}|[0-9]{1,4}))*[/_=+-]*$",
     r"(?i)(example|sample|placeholder|changeme|xxxx)",
 )
+# Also strings whose parts between these signs are all of one kind: words and short numbers, or
+# words that may end in a number, as in paths and names; each is shorter than any window.
+SIGNS = r"[/_=+-]+"
+ALLOWED_PARTS = (
+    r"^([A-Za-z]+|[0-9]{1,4})$",
+    r"^([A-Z]?[a-z]{1,14}[0-9]{0,4}|[A-Z]{1,15}[0-9]{0,4}|[0-9]{1,4})$",
+)
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -63,8 +68,9 @@ def _spans(text: Column, kind: int, pattern: str, least: int) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
 
 
-def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
-    """The highest Shannon entropy, in bits, of ``window`` neighbouring characters of ``run``.
+def peak_entropy(run: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
+    """The highest Shannon entropy, in bits, of ``window`` neighbouring characters of ``run``,
+    or that of the first window that has ``enough``.
 
     ``run`` holds characters of ``alphabet`` only.  With c as the count of a character in the
     window, the entropy is log2(window) less the sum of c * log2(c) over window; each step
@@ -75,7 +81,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     def term(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
 
-    def step(s: Column, code: Column) -> Column:
+    def step(codes: Column, s: Column, code: Column) -> Column:
         out = F.get(codes, s["at"] - window)
         old = F.get(s["counts"], out)
         rest = F.transform(s["counts"], lambda c, i: c - F.when(i == out, 1).otherwise(0))
@@ -86,16 +92,25 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
                         total.alias("sum"), F.greatest(s["most"], bits).alias("most"))
 
     start = F.struct(F.lit(0).alias("at"), F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("most"))
-    return F.aggregate(codes, start, step, lambda s: s["most"])
+
+    def slide(codes: Column) -> Column:
+        return F.aggregate(codes, start, lambda s, code: F.when(s["most"] >= enough, s).otherwise(step(codes, s, code)), lambda s: s["most"])
+
+    return F.transform(F.array(codes), slide)[0]  # the characters are listed once
 
 
 def _secret(value: Column) -> Column:
     """Whether a candidate holds a window of high entropy and no allow-list entry fits."""
-    allowed = reduce(lambda a, b: a | b, [value.rlike(p) for p in ALLOWED])
+    parts = F.filter(F.split(value, SIGNS), lambda part: part != "")
+
+    def all_like(pattern: str) -> Column:
+        return F.forall(parts, lambda part: part.rlike(pattern))
+
+    allowed = reduce(lambda a, b: a | b, [*map(value.rlike, ALLOWED), *map(all_like, ALLOWED_PARTS)])
 
     def high(alphabet: str, window: int, least: float) -> Column:
         runs = F.regexp_extract_all(value, F.lit(f"([{alphabet}]{{{window},}})"), F.lit(1))
-        return F.exists(runs, lambda run: peak_entropy(run, alphabet, window) >= least)
+        return F.exists(runs, lambda run: peak_entropy(run, alphabet, window, least) >= least)
 
     return F.when(allowed, False).otherwise(reduce(lambda a, b: a | b, [high(*c) for c in CLASSES]))
 
