@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import points as ops
+from ..operators import history, points as ops
 from ..operators.align import AlignSpec, aligned_points, point_lines
 from ..operators.decode import decode_messages, explode_readings
+from ..operators.field_types import repair_types
 from ..operators.replay import audit_store
 from ..schemas import POINT_FIELD_COLUMNS
-from ..session import new_work_dir
-from ..sinks import read_partitioned, write_partitioned, write_text_lines
+from ..session import new_work_dir, written
+from ..sinks import read_partitioned, write_partitioned, write_table, write_text_lines
 from ..sinks.timeseries import HttpLineTransport, RecordedStore, send_lines
 from ..sources import read_stored_points
-from .telemetry import FIVE_SECONDS, messages
+from ..sources.line_protocol import line_fields, parse_lines, read_lines, unreadable_lines
+from .telemetry import FIVE_SECONDS, messages, telemetry_align_batch
 
 
 def stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +84,9 @@ def telemetry_points_export(spark: SparkSession, data_dir: str, out_dir: str | N
     out = out_dir or new_work_dir(spark, "points-export")
     lines = point_lines(_aligned_points(spark, data_dir))
     write_partitioned(lines, f"{out}/points", "name")
-    written = read_partitioned(spark, f"{out}/points", lines.schema, "name")
-    write_text_lines(written, f"{out}/lines", "line", "name")
-    return written.select("name", "device_id", "time_ms", "line")
+    exported = read_partitioned(spark, f"{out}/points", lines.schema, "name")
+    write_text_lines(exported, f"{out}/lines", "line", "name")
+    return exported.select("name", "device_id", "time_ms", "line")
 
 
 def points_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,6 +104,53 @@ def store_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_store(explode_readings(decode_messages(messages(spark, data_dir))), stored(spark, data_dir), FIVE_SECONDS)
 
 
+def _kept(df: DataFrame, path: str, partition_col: str | None = None) -> DataFrame:
+    """``df`` after writing it as a table."""
+    write_table(df, path, partition_col=partition_col)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def points_downsample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly figures of all numeric fields, written to outlive the fine points."""
+    return _kept(history.numeric_figures(stored(spark, data_dir)), f"{out_dir or new_work_dir(spark, 'downsample')}/hourly")
+
+
+def stored_value_stretches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stretches of unchanged value of all fields, written to outlive the fine points."""
+    return _kept(history.value_stretches(stored(spark, data_dir)), f"{out_dir or new_work_dir(spark, 'stretches')}/stretches")
+
+
+def catch_up(spark: SparkSession, messages_df: DataFrame, stored_df: DataFrame, added: str) -> DataFrame:
+    """Write the points that continue the store to the folder ``added``; returns them in long form.
+
+    The store is ``stored_df`` and what earlier runs added; a run takes both and a new folder.
+    """
+    readings = explode_readings(decode_messages(messages_df))
+    fields = _kept(history.catch_up_points(readings, stored_df, FIVE_SECONDS), f"{added}/fields")
+    write_table(ops.collect_points(fields), f"{added}/points")
+    return fields
+
+
+def store_catch_up(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The points that an incremental run adds to the store."""
+    return catch_up(spark, messages(spark, data_dir), stored(spark, data_dir), out_dir or new_work_dir(spark, "catch-up"))
+
+
+def points_type_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Aligned values with one type per field, written with a folder for each status, so those
+    set aside lie apart from those the store accepts."""
+    out = out_dir or new_work_dir(spark, "type-repair")
+    return _kept(repair_types(telemetry_align_batch(spark, data_dir, f"{out}/aligned")), f"{out}/repaired", "status")
+
+
+def import_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Read exported line protocol files back into typed fields; unreadable lines are set aside."""
+    out = out_dir or new_work_dir(spark, "line-import")
+    parsed = written(parse_lines(read_lines(spark, folder)).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))), "lines")
+    write_table(unreadable_lines(parsed), f"{out}/unreadable")
+    return _kept(line_fields(parsed), f"{out}/fields")
+
+
 # The store summaries stated in SQL (DuckDB, table ``stored_points``); tests compare both.
 _SERIES = "name, device_id, direction, equipment_id, gateway_id, tenant_id"
 
@@ -139,3 +188,23 @@ GAP_FILL_POINTS_SQL = f"""
   SELECT {_SERIES}, time_ms, fields[i] AS field, kind[i] AS kind, l[i] AS l, d[i] AS d, b[i] AS b, s[i] AS s,
          src_ms <> time_ms AS is_filled
   FROM (SELECT *, unnest(range(1, len(fields) + 1)) AS i FROM src)"""
+
+POINTS_DOWNSAMPLE_SQL = f"""
+  WITH numbers AS (
+    SELECT {_SERIES}, time_ms, fields[i] AS field, CASE kind[i] WHEN 'long' THEN CAST(l[i] AS DOUBLE) WHEN 'double' THEN d[i] END AS x
+    FROM (SELECT *, unnest(range(1, len(fields) + 1)) AS i FROM stored_points))
+  SELECT {_SERIES}, time_ms // 3600000 * 3600000 AS hour_ms, field, count(*) AS n_values,
+         min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value, arg_max(x, time_ms) AS last_value
+  FROM numbers WHERE field <> 'storage_time' AND isfinite(x) GROUP BY ALL"""
+
+STORED_VALUE_STRETCHES_SQL = f"""
+  WITH f AS ({STORED_POINT_FIELDS_SQL}),
+  marked AS (
+    SELECT *, lag(time_ms) OVER w IS DISTINCT FROM time_ms - 5000 OR lag(kind) OVER w IS DISTINCT FROM kind
+              OR lag(l) OVER w IS DISTINCT FROM l OR lag(d) OVER w IS DISTINCT FROM d
+              OR lag(b) OVER w IS DISTINCT FROM b OR lag(s) OVER w IS DISTINCT FROM s AS is_new
+    FROM f WHERE field <> 'storage_time' WINDOW w AS (PARTITION BY {_SERIES}, field ORDER BY time_ms)),
+  numbered AS (SELECT *, sum(is_new::INT) OVER (PARTITION BY {_SERIES}, field ORDER BY time_ms) AS stretch FROM marked)
+  SELECT {_SERIES}, field, min(time_ms) AS from_ms, max(time_ms) AS to_ms, count(*) AS n_points,
+         any_value(kind) AS kind, any_value(l) AS l, any_value(d) AS d, any_value(b) AS b, any_value(s) AS s
+  FROM numbered GROUP BY {_SERIES}, field, stretch"""

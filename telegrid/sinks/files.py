@@ -27,9 +27,10 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, partiti
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_col: str | None = None) -> None:
     """Write ``df`` as one table at ``path``, replacing what an earlier run wrote there."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    w = df.write.mode("overwrite").format(fmt)
+    (w.partitionBy(partition_col) if partition_col else w).save(path)
 
 
 def write_text_lines(df: DataFrame, path: str, line_col: str = "line", partition_col: str | None = None) -> None:
