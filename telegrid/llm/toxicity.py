@@ -16,7 +16,7 @@ of weights, and scoring a word is a sum over its letters.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -188,30 +188,56 @@ def hash_order(doc_id: int) -> int:
     return int(mix(np.array([doc_id], np.int64).view(np.uint64))[0])
 
 
+def text_scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[pa.Array], np.ndarray]:
+    """Scores texts in a task of a job over ``docs``; words are scored once and remembered."""
+    shared, known = docs.sparkSession.sparkContext.broadcast(model), {}
+
+    def scores(texts: pa.Array) -> np.ndarray:
+        model = shared.value
+        if len(known) > KEPT:
+            known.clear()
+        found = []
+        for text in texts:
+            tokens = set((text.as_py() or "").split())
+            new = [t for t in tokens if t not in known]
+            words = [letters(t) for t in new]
+            real = [i for i, w in enumerate(words) if w]
+            known.update(dict.fromkeys(new))
+            known.update(zip([new[i] for i in real], word_scores([words[i] for i in real], model.weights).tolist()))
+            found.append(suspicion(np.array([s for s in map(known.get, tokens) if s is not None])))
+        return model.score(np.array(found))
+
+    return scores
+
+
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is more likely toxic) of every row, from the
     whole text.  A null text or one without letters scores like one of harmless words."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    scores = text_scorer(docs, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = shared.value, {}
         for batch in batches:
-            if len(known) > KEPT:
-                known.clear()
-            found = []
-            for text in batch.column(1):
-                tokens = set((text.as_py() or "").split())
-                new = [t for t in tokens if t not in known]
-                words = [letters(t) for t in new]
-                real = [i for i, w in enumerate(words) if w]
-                known.update(dict.fromkeys(new))
-                known.update(zip([new[i] for i in real], word_scores([words[i] for i in real], model.weights).tolist()))
-                found.append(suspicion(np.array([s for s in map(known.get, tokens) if s is not None])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(np.array(found)))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores(batch.column(1)))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
+def harmless(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text scores below ``limit``.
+
+    Each row is judged by its own text, so null and repeated doc_ids don't matter, and no row
+    is shuffled.
+    """
+    scores, at = text_scorer(docs, model), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(scores(batch.column(at)) < limit))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out() -> Column:
     """Rows that training never sees: crc32 of the doc_id as text, divisible by 5."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
