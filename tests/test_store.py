@@ -174,6 +174,19 @@ def test_request_never_accepted(code, attempts):
     assert "secret" not in repr(transport) + str(failure.value)
     assert len(store.requests) == attempts
     request = store.requests[-1]
+def test_repeated_requests_are_kept_once_and_compressed(spark, tmp_path):
+    store = RecordedStore(str(tmp_path), compressed=True)
+    transport = HttpLineTransport("http://store:8086", "db", opener=store)
+    lines = [f"m,device_id=d a=1i {t}" for t in range(2000)]
+    for batch in (lines, lines, lines[:3] + ["m b=2i 0"]):  # the last overlaps with another request
+        transport.send(batch)
+    files = list(tmp_path.iterdir())
+    assert len(files) == 2 and sum(f.stat().st_size for f in files) < len("\n".join(lines)) / 4
+    got = plans.received_lines(spark, str(tmp_path)).collect()
+    assert sorted(r.line for r in got) == sorted([*lines, "m b=2i 0"])
+    assert {r.request_id for r in got} == {f.name.split(".")[0] for f in files}
+
+
     assert (request.full_url, request.data.decode()) == ("http://store:8086/write?db=my+db&precision=ms", "a x=1i 0\né x=2i 0")
     assert request.get_header("Authorization") == "Basic dTpzZWNyZXQ="
 
