@@ -131,6 +131,21 @@ def test_upsert_is_idempotent(spark):
     assert _norm(again.collect()) == _norm(once.collect())
 
 
+def test_points_are_merged_in_one_shuffle(spark):
+    from telegrid.schemas import STORED_POINT_SCHEMA
+    none = [None, None]
+    stored = spark.createDataFrame([
+        ("m", "d", "up", "", None, "t", ["b", "a"], ["string", "long"], [None, 1], none, none, ["x", None], 0),
+        ("m", "d", "up", None, None, "t", ["a", "c"], ["long", "long"], [3, 4], none, none, none, 0)], STORED_POINT_SCHEMA)
+    new = spark.createDataFrame(
+        [("m", "d", "up", None, "", "t", 0, [("b", "double", None, 2.5, None, None), ("a", "null", None, None, None, None)])],
+        f"name string, device_id string, direction string, equipment_id string, gateway_id string, tenant_id string, time_ms bigint, _f array<{FIELD}>")
+    merged = ops.merge_points(stored, new)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    (row,) = merged.collect()
+    assert (row.fields, row.kind, row.l, row.d) == (["a", "b", "c"], ["long", "double", "long"], [3, None, 4], [None, 2.5, None])
+
+
 def test_telemetry_export_lines(spark, sf_small, tmp_path):
     out = str(tmp_path / "export")
     lines = plans.telemetry_points_export(spark, sf_small, out)
@@ -153,6 +168,19 @@ def test_lines_sent_from_executors(spark, sf_small, tmp_path):
     assert all(1 <= len(f.read_text().split("\n")) <= 100 for f in (tmp_path / "lp").iterdir())
 
 
+def test_repeated_requests_are_kept_once_and_compressed(spark, tmp_path):
+    store = RecordedStore(str(tmp_path), compressed=True)
+    transport = HttpLineTransport("http://store:8086", "db", opener=store)
+    lines = [f"m,device_id=d a=1i {t}" for t in range(2000)]
+    for batch in (lines, lines, lines[:3] + ["m b=2i 0"]):  # the last overlaps with another request
+        transport.send(batch)
+    files = list(tmp_path.iterdir())
+    assert len(files) == 2 and sum(f.stat().st_size for f in files) < len("\n".join(lines)) / 4
+    got = plans.received_lines(spark, str(tmp_path)).collect()
+    assert sorted(r.line for r in got) == sorted([*lines, "m b=2i 0"])
+    assert {r.request_id for r in got} == {f.name.split(".")[0] for f in files}
+
+
 class Refusing:
     """Answers like a store that never accepts a request."""
 
@@ -174,19 +202,6 @@ def test_request_never_accepted(code, attempts):
     assert "secret" not in repr(transport) + str(failure.value)
     assert len(store.requests) == attempts
     request = store.requests[-1]
-def test_repeated_requests_are_kept_once_and_compressed(spark, tmp_path):
-    store = RecordedStore(str(tmp_path), compressed=True)
-    transport = HttpLineTransport("http://store:8086", "db", opener=store)
-    lines = [f"m,device_id=d a=1i {t}" for t in range(2000)]
-    for batch in (lines, lines, lines[:3] + ["m b=2i 0"]):  # the last overlaps with another request
-        transport.send(batch)
-    files = list(tmp_path.iterdir())
-    assert len(files) == 2 and sum(f.stat().st_size for f in files) < len("\n".join(lines)) / 4
-    got = plans.received_lines(spark, str(tmp_path)).collect()
-    assert sorted(r.line for r in got) == sorted([*lines, "m b=2i 0"])
-    assert {r.request_id for r in got} == {f.name.split(".")[0] for f in files}
-
-
     assert (request.full_url, request.data.decode()) == ("http://store:8086/write?db=my+db&precision=ms", "a x=1i 0\né x=2i 0")
     assert request.get_header("Authorization") == "Basic dTpzZWNyZXQ="
 
