@@ -146,6 +146,12 @@ def test_points_are_merged_in_one_shuffle(spark):
     assert (row.fields, row.kind, row.l, row.d) == (["a", "b", "c"], ["long", "double", "long"], [3, None, 4], [None, 2.5, None])
 
 
+def test_exported_text_is_small(spark, sf_small, tmp_path):
+    lines = plans.telemetry_points_export(spark, sf_small, str(tmp_path))
+    size = sum(f.stat().st_size for f in (tmp_path / "lines").rglob("part-*"))
+    assert size < sum(len(r.line) for r in lines.collect()) / 3
+
+
 def test_telemetry_export_lines(spark, sf_small, tmp_path):
     out = str(tmp_path / "export")
     lines = plans.telemetry_points_export(spark, sf_small, out)
