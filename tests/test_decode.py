@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from telegrid.functions.keys import key_parts
 from telegrid.operators.decode import (decode_messages, explode_readings, message_quarantine, message_readings,
-                                       payload_summary, read_records)
+                                       parse_messages, payload_summary, read_records)
 from telegrid.sources import read_messages
 
 from builders import T0, body, messages
@@ -137,3 +137,11 @@ def test_object_with_a_repeated_member_stays_json(spark):
     rows = messages(spark, [("t/m/d", '{"fields": {"a": {"time": 1, "value": {"x": 1, "x": 2}}}}', 0, 1, T0)])
     reading = explode_readings(decode_messages(rows)).first()
     assert (reading.value_kind, reading.value_string) == ("json", '{"x":1,"x":2}')
+
+
+def test_values_are_typed_alike_in_rows_and_in_records(spark):
+    values = ["1", "1.5", "-0.0", "0.0", "-0", '"-0"', '"{"', "null", "true", '{"b":-0.0,"a":1}', '[1,"x"]', '{"x":1,"x":2}']
+    fields = ", ".join(f'"p{i}": {{"time": {i}, "value": {v}}}' for i, v in enumerate(values))
+    rows = messages(spark, [("t/m/d", '{"fields": {' + fields + "}}", 0, 1, T0)])
+    parsed = parse_messages(rows)
+    assert _norm(explode_readings(parsed).collect()) == _norm(explode_readings(decode_messages(rows)).collect())
