@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from telegrid.functions.grid import parse_cycle
-from telegrid.operators.align import (AlignSpec, align_readings, cut_after_first_late, late_readings)
+from telegrid.operators.align import (AlignSpec, align_readings, cut_after_first_late, late_readings, merge_property_values,
+                                      property_values, single_values)
 from telegrid.operators.decode import decode_messages, explode_readings, message_readings
 from telegrid.sources import read_messages
 
@@ -183,3 +184,10 @@ def test_property_dropouts_match_plain_python(spark, sf_small):
                 exp[(dev, p)] = (n + 1, b if last is None else max(last, b))
     got = {(r.device_id, r.prop_id): (r.n_dropouts, r.last_dropout_ms) for r in property_dropouts(spark, sf_small).collect()}
     assert got == exp and got
+
+
+def test_new_readings_merge_with_open_buckets_unmerged(spark):
+    readings = explode_readings(decode_messages(trace_messages(spark)))
+    early, rest = readings.where("arrival_ms % 2000 = 0"), readings.where("arrival_ms % 2000 <> 0")
+    merged = merge_property_values(property_values(early).unionByName(single_values(rest)))
+    assert sorted(merged.collect(), key=repr) == sorted(property_values(readings).collect(), key=repr)
