@@ -145,3 +145,14 @@ def test_values_are_typed_alike_in_rows_and_in_records(spark):
     rows = messages(spark, [("t/m/d", '{"fields": {' + fields + "}}", 0, 1, T0)])
     parsed = parse_messages(rows)
     assert _norm(explode_readings(parsed).collect()) == _norm(explode_readings(decode_messages(rows)).collect())
+
+
+def test_both_ways_of_reading_a_body_agree(spark):
+    # made-up values; a member name written with an escape makes the decoder read the body step by step
+    values = ["1", "1.50", "-0.0", "1e2", "1E400", "-1E400", '"x"', "true", "null", '{"b":1.10,"a":[-0.0]}', "0.12345678901234567", "12345678901234567890"]
+    plain = '{"id":7,"gateway":"g","fields":{"p":{"time":5,"value":%s},"q":{"time":6,"value":1},"q":{"time":7}}}'
+    rows = [("t/m/d", text % v, p, i, T0) for i, v in enumerate(values) for p, text in enumerate((plain, plain.replace("fields", "fi\\u0065lds")))]
+    got = _decode(spark, rows)
+    for i, v in enumerate(values):
+        a, b = got[0, i], got[1, i]
+        assert a.reason is None and repr((a.msg_id, a.gateway_id, a.samples)) == repr((b.msg_id, b.gateway_id, b.samples)), v
