@@ -94,7 +94,8 @@ def catch_up_points(readings: DataFrame, stored: DataFrame, spec: AlignSpec = Al
 
     Steps without readings repeat the point before them, at first the stored one.  Devices without
     buckets after their last stored point have no rows, so once these points are stored, the next
-    run finds none.  Long form: one row per point and field, with ``is_filled``.
+    run finds none.  Returned as stored points (parallel lists, fields by name) with ``is_filled``:
+    a point is put together before it is repeated, so repeated points are never shuffled.
     """
     last = last_points(stored)
     ends = last.select(F.col("device_id").alias("_device"), F.col("time_ms").alias("_end"))
@@ -103,7 +104,7 @@ def catch_up_points(readings: DataFrame, stored: DataFrame, spec: AlignSpec = Al
                      point_field_structs(new).alias("_f"))
     new = new.join(ends, F.col("device_id").eqNullSafe(F.col("_device")), "left").where("_end IS NULL OR time_ms > _end")
     # Written once: the gap fill reads the rows twice.
-    rows = materialize(new.drop("_device").unionByName(last.withColumn("_end", F.col("time_ms"))))
+    rows = new.drop("_device").unionByName(last.withColumn("_end", F.col("time_ms"))).withColumn("_f", F.sort_array("_f"))
+    rows = materialize(rows.select(*SERIES_COLUMNS, F.col("_f.name").alias("fields"), *[F.col(f"_f.{c}").alias(c) for c in FIELD_LISTS], "time_ms", "_end"))
     filled = fill_gaps(rows, ["device_id"], "time_ms", spec.D, chunk_steps=spec.chunk_steps)
-    return (filled.where("_end IS NULL OR time_ms > _end").select(*SERIES_COLUMNS, "time_ms", "is_filled", F.explode("_f").alias("_f"))
-            .select(*SERIES_COLUMNS, "time_ms", F.col("_f.name").alias("field"), *[F.col(f"_f.{c}").alias(c) for c in FIELD_LISTS], "is_filled"))
+    return filled.where("_end IS NULL OR time_ms > _end").drop("_end")

@@ -114,7 +114,10 @@ def test_catch_up_continues_the_store(spark, sf_small, tmp_path):
             for r in got} == expected
     assert len(got) == len(expected)
 
+    # Written once, as whole points.
+    assert [f.name for f in (tmp_path / "first").iterdir()] == ["points"]
     added = spark.read.schema(STORED_POINT_SCHEMA).parquet(str(tmp_path / "first/points"))
+    assert added.count() == len({(r.device_id, r.time_ms) for r in got})
     assert plans.catch_up(spark, messages, held.unionByName(added), str(tmp_path / "second")).count() == 0
 
 
