@@ -138,6 +138,8 @@ def test_types_by_majority(spark):
     types = ["string", "bigint", "string", "string", "bigint", "double", "boolean", "string"] + ["string"] * 5 + ["bigint", "boolean"]
     df = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(ALIGNED_COLUMNS, types)))
     got = defaultdict(list)
+    # The values are joined with the types where they are, not shuffled.
+    assert "SortMergeJoin" not in repair_types(df)._jdf.queryExecution().executedPlan().toString()
     for r in repair_types(df).orderBy("time_ms").collect():
         value = [v for v in (r.value_long, r.value_double, r.value_bool, r.value_string) if v is not None]
         assert len(value) == (r.value_kind != "null")
