@@ -1,11 +1,13 @@
 import itertools
+import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from telegrid.llm.components import connected_components
-from telegrid.llm.jaccard import document_components, jaccard_components
+from telegrid.llm.jaccard import _tiles, bitmap, document_components, head, jaccard_components, overlap_bound
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -92,6 +94,28 @@ def test_large_group_of_near_copies(spark):
     assert result(jaccard_components(df)) == brute_force(rows)
 
 
+def test_linked_sets_are_found(spark):
+    """Any two sets at or above the threshold have a head value in common, and the bitmaps allow them."""
+    r = random.Random(7)
+    for _ in range(20000):
+        percent, union = r.choice([60, 75, 75, 90]), r.randint(2, 40)
+        shared = -(-percent * union // 100)
+        values = np.array(r.sample(range(1000), union), np.uint64)
+        mine = np.array([r.random() < 0.5 for _ in range(union - shared)], bool)
+        a = np.sort(np.concatenate((values[:shared], values[shared:][mine])))
+        b = np.sort(np.concatenate((values[:shared], values[shared:][~mine])))
+        assert shared == union or len(np.intersect1d(head(a, percent), head(b, percent)))
+        assert overlap_bound(bitmap(a), len(a), bitmap(b), len(b)) >= shared
+
+
+def test_texts_that_share_a_phrase_do_not_meet(spark):
+    """A phrase that two texts have in common costs no comparison; near copies still meet."""
+    rows = [(i, " ".join([*(f"t{i}w{k}" for k in range(60)), f"in case of {i // 2} doubt"])) for i in range(200)]
+    rows.append((200, rows[0][1] + " indeed"))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert _tiles(df, 5, 75).select("key").distinct().count() == 2
+
+
 @pytest.mark.parametrize("edges, roots", [
     ([(i, i + 1) for i in range(40)], {i: 0 for i in range(41)}),
     ([(5, 3), (3, 5), (9, 9), (8, 7), (7, -2)], {5: 3, 3: 3, 8: -2, 7: -2, -2: -2}),
